@@ -19,6 +19,24 @@ QUERIES = {
     "backfill_plan_all": ledger.backfill_plan_all,
     "backfill_run": ledger.backfill_run,
     "gap_ranges": ledger.gap_ranges,
+    "duplicates_check": ledger.duplicates_check,
+    "duplicates_before_last_failure": ledger.duplicates_before_last_failure,
+    "legacy_duplicates_reconcile": ledger.legacy_duplicates_reconcile,
+    "legacy_duplicates_excess": ledger.legacy_duplicates_excess,
+    "ledger_dedup_compaction": ledger.ledger_dedup_compaction,
+    "ledger_merge_upsert": ledger.ledger_merge_upsert,
+    "duplicate_summary_daily": ledger.duplicate_summary_daily,
+    "failures_check": ledger.failures_check,
+    "recent_failure_events": ledger.recent_failure_events,
+    "unresolved_failures": ledger.unresolved_failures,
+    "failure_log_reconcile": ledger.failure_log_reconcile,
+    "failure_type_daily": ledger.failure_type_daily,
+    "nft_state_counts": ledger.nft_state_counts,
+    "nft_progress_check": ledger.nft_progress_check,
+    "nft_contract_backlog_topk": ledger.nft_contract_backlog_topk,
+    "nft_pending_age": ledger.nft_pending_age,
+    "nft_uri_scheme_mix": ledger.nft_uri_scheme_mix,
+    "nft_dedup_latest": ledger.nft_dedup_latest,
 }
 
 
