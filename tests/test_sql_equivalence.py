@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerwatch.plans import ledger, reference_sql
+from ledgerwatch.plans import ledger, operations, reference_sql, report
 
 from .conftest import assert_same_rows, duckdb_rows
 
@@ -37,6 +37,25 @@ QUERIES = {
     "nft_pending_age": ledger.nft_pending_age,
     "nft_uri_scheme_mix": ledger.nft_uri_scheme_mix,
     "nft_dedup_latest": ledger.nft_dedup_latest,
+    "health_report": report.health_report,
+    "health_report_lines": report.health_report_lines,
+    "error_findings": report.error_findings,
+    "chain_overview": report.chain_overview,
+    "running_allocations": operations.running_allocations,
+    "match_jobs": operations.match_jobs,
+    "job_hosts": operations.job_hosts,
+    "jobs_on_hosts": operations.jobs_on_hosts,
+    "distinct_job_hosts": operations.distinct_job_hosts,
+    "orphan_allocations": operations.orphan_allocations,
+    "job_placement_matrix": operations.job_placement_matrix,
+    "host_load": operations.host_load,
+    "alloc_status_summary": operations.alloc_status_summary,
+    "tail_job_logs": operations.tail_job_logs,
+    "tail_job_error_logs": operations.tail_job_error_logs,
+    "log_search": operations.log_search,
+    "log_line_rate_hourly": operations.log_line_rate_hourly,
+    "log_error_templates_topk": operations.log_error_templates_topk,
+    "log_burst_sessions": operations.log_burst_sessions,
 }
 
 
