@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerwatch.plans import ledger, operations, reference_sql, report
+from ledgerwatch.plans import archive, ledger, operations, reference_sql, report
 
 from .conftest import assert_same_rows, duckdb_rows
 
@@ -56,6 +56,20 @@ QUERIES = {
     "log_line_rate_hourly": operations.log_line_rate_hourly,
     "log_error_templates_topk": operations.log_error_templates_topk,
     "log_burst_sessions": operations.log_burst_sessions,
+    "load_snapshot_catalog": archive.load_snapshot_catalog,
+    "snapshot_index_list": archive.snapshot_index_list,
+    "manifest_csv_roundtrip": archive.manifest_csv_roundtrip,
+    "restore_indices": archive.restore_indices,
+    "purge_indices": archive.purge_indices,
+    "restore_verification": archive.restore_verification,
+    "snapshot_coverage_gaps": archive.snapshot_coverage_gaps,
+    "retention_purge_candidates": archive.retention_purge_candidates,
+    "index_doc_counts": archive.index_doc_counts,
+    "log_level_mix": archive.log_level_mix,
+    "fs_snapshot_cleanup_plan": archive.fs_snapshot_cleanup_plan,
+    "fs_snapshot_cleanup_apply": archive.fs_snapshot_cleanup_apply,
+    "fs_snapshot_space_report": archive.fs_snapshot_space_report,
+    "fs_snapshot_keep_latest": archive.fs_snapshot_keep_latest,
 }
 
 
