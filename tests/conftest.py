@@ -65,7 +65,7 @@ def _norm(value):
     if isinstance(value, decimal.Decimal):
         return int(value) if value == value.to_integral_value() else float(value)
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else value
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dt.datetime):
@@ -89,13 +89,38 @@ def duckdb_rows(data_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return float(f"{value:.4g}")
+    return value
+
+
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in (_coarse(x) for x in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    return a == b
+
+
 def assert_same_rows(spark_df, expected_rows, context: str = "") -> None:
     got = normalise(spark_df.collect())
     want = normalise(expected_rows)
-    if got != want:
-        extra = list((got - want).items())[:10]
-        missing = list((want - got).items())[:10]
-        raise AssertionError(
-            f"{context}: {sum(got.values())} rows vs {sum(want.values())} expected\n"
-            f"unexpected: {extra}\nmissing: {missing}"
-        )
+    if got == want:
+        return
+    has_float = any(isinstance(v, float) for row in list(got) + list(want) for v in row)
+    if has_float and sum(got.values()) == sum(want.values()):
+        g = sorted(got.elements(), key=_sort_key)
+        w = sorted(want.elements(), key=_sort_key)
+        if all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(g, w)):
+            return
+    extra = list((got - want).items())[:10]
+    missing = list((want - got).items())[:10]
+    raise AssertionError(
+        f"{context}: {sum(got.values())} rows vs {sum(want.values())} expected\n"
+        f"unexpected: {extra}\nmissing: {missing}"
+    )

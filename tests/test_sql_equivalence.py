@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerwatch.plans import archive, ledger, operations, reference_sql, report
+from ledgerwatch.plans import archive, ledger, operations, reference_sql, report, stats
 
 from .conftest import assert_same_rows, duckdb_rows
 
@@ -70,6 +70,13 @@ QUERIES = {
     "fs_snapshot_cleanup_apply": archive.fs_snapshot_cleanup_apply,
     "fs_snapshot_space_report": archive.fs_snapshot_space_report,
     "fs_snapshot_keep_latest": archive.fs_snapshot_keep_latest,
+    "chain_tip_forecast": stats.chain_tip_forecast,
+    "chain_ingest_rate_hourly": stats.chain_ingest_rate_hourly,
+    "stalled_chains": stats.stalled_chains,
+    "late_blocks": stats.late_blocks,
+    "ingest_rate_anomalies": stats.ingest_rate_anomalies,
+    "unlisted_chains": stats.unlisted_chains,
+    "gap_status_backtest": stats.gap_status_backtest,
 }
 
 
