@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerwatch.plans import archive, ledger, operations, reference_sql, report, stats
+from ledgerwatch.plans import archive, ledger, operations, reference_sql, report, stats, streams
 
 from .conftest import assert_same_rows, duckdb_rows
 
@@ -77,6 +77,17 @@ QUERIES = {
     "ingest_rate_anomalies": stats.ingest_rate_anomalies,
     "unlisted_chains": stats.unlisted_chains,
     "gap_status_backtest": stats.gap_status_backtest,
+    "stream_failure_alerts": streams.stream_failure_alerts,
+    "stream_duplicate_detector": streams.stream_duplicate_detector,
+    "stream_ledger_compaction": streams.stream_ledger_compaction,
+    "stream_log_tail": streams.stream_log_tail,
+}
+
+# Monitors whose final result is that of a batch query, checked against that query's statement.
+SAME_AS_BATCH = {
+    "stream_gap_monitor": (streams.stream_gap_monitor, "gaps_check"),
+    "stream_nft_progress": (streams.stream_nft_progress, "nft_progress_check"),
+    "stream_ingest_rate_hourly": (streams.stream_ingest_rate_hourly, "chain_ingest_rate_hourly"),
 }
 
 
@@ -86,3 +97,11 @@ def test_matches_sql(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
     result = QUERIES[name](spark, data_dir)
     assert_same_rows(result, duckdb_rows(data_dir, reference_sql(name)), f"{name} on {data}")
+
+
+@pytest.mark.parametrize("name", sorted(SAME_AS_BATCH))
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_monitor_matches_batch_sql(spark, request, name, data):
+    data_dir = request.getfixturevalue(data)
+    run, sql_name = SAME_AS_BATCH[name]
+    assert_same_rows(run(spark, data_dir), duckdb_rows(data_dir, reference_sql(sql_name)), f"{name} on {data}")
