@@ -162,3 +162,35 @@ def running_sum(
     w2 = Window.partitionBy(*by).orderBy(F.col("_b")).rowsBetween(_UNBOUNDED, -1)
     before = per_bucket.select(*by, "_b", F.coalesce(F.sum("_bs").over(w2), F.lit(0)).alias("_s2"))
     return d.join(before, by + ["_b"], "left").withColumn(out, F.col("_s1") + F.col("_s2")).drop("_b", "_s1", "_s2")
+
+
+def rows_in_ranges(
+    rows: DataFrame,
+    ranges: DataFrame,
+    by: Sequence[str],
+    key: str,
+    start: str,
+    end: str,
+    *,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+) -> DataFrame:
+    """Range join: every row whose ``key`` lies in ``[start, end)`` of a range of the same ``by`` group.
+
+    Each range is cut into the key buckets it covers (``key >> bucket_bits``) and the rows are
+    equi-joined on (group, bucket), so a group with many ranges never pairs each of its rows
+    with each of its ranges, and a group with most of the rows still spreads over many tasks.
+    Output: the row's columns plus the matched range's ``start`` and ``end``.
+    """
+    by = list(by)
+    spans = ranges.where(F.col(end) > F.col(start)).select(
+        *by,
+        F.col(start),
+        F.col(end),
+        F.explode(F.sequence(_bucket(start, bucket_bits), F.shiftright(F.col(end) - 1, bucket_bits))).alias("_b"),
+    )
+    keyed = rows.where(F.col(key).isNotNull()).withColumn("_b", _bucket(key, bucket_bits))
+    return (
+        keyed.join(spans, [*by, "_b"])
+        .where((F.col(key) >= F.col(start)) & (F.col(key) < F.col(end)))
+        .drop("_b")
+    )

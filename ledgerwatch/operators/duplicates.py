@@ -97,14 +97,6 @@ def merge_ledger(base: DataFrame, batch: DataFrame) -> DataFrame:
     return rows.where(F.col("block_number").isNotNull()).groupBy(*KEY).agg(F.min("ts_ms").alias("ts_ms"))
 
 
-def ledger_merge_upsert(scan_state: DataFrame, cutoff_ms: int) -> DataFrame:
-    """Compact the rows stored before ``cutoff_ms``, then merge every later row (NULL times too) into it."""
-    before = F.col("ts_ms") < F.lit(cutoff_ms)
-    base = merge_ledger(scan_state.where(before), scan_state.limit(0))
-    batch = scan_state.where(~before | F.col("ts_ms").isNull())
-    return merge_ledger(base, batch)
-
-
 def duplicate_summary_daily(scan_state: DataFrame) -> DataFrame:
     """Per chain and UTC day of first storage: duplicated blocks, extra copies and exact-repeat blocks.
 

@@ -17,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.sequence import next_greater
+from ..functions.sequence import next_greater, rows_in_ranges
 
 LOOKBACK_MS = 604_800_000  # seven days
 TOLERANCE = 1000  # a gap further than this many blocks below the tip is an error
-RANGE_CHUNK = 1 << 16  # blocks per task when a backfill range is expanded into rows
 
 
 def chain_tips(scan_state: DataFrame) -> DataFrame:
@@ -183,55 +182,48 @@ def backfill_plan_all(scan_state: DataFrame, lookback_ms: int = LOOKBACK_MS) ->
     )
 
 
-def expand_ranges(plan: DataFrame, start: str, end: str, out: str = "block_number") -> DataFrame:
-    """One row per integer in ``[start, end)`` of every plan row, other columns repeated.
+def backfill_additions(scan_state: DataFrame, upstream: DataFrame, plan: DataFrame) -> DataFrame:
+    """The upstream rows a plan adds: one per planned block the ledger lacks (its earliest time).
 
-    Ranges are first cut into chunks of ``RANGE_CHUNK`` and the chunks shuffled, so one long
-    range is expanded by many tasks rather than one.
+    ``upstream`` is any source of ledger rows (chain, block_number, ts_ms), such as a node export
+    or another ingester's table; only its rows inside ``[backfill_from, backfill_to)`` of a plan
+    row of the same chain are used.  Both the upstream and the ledger are cut down to the planned
+    ranges with a bucketed range join before anything is shuffled by block.
+    Output: chain, block_number, ts_ms.
     """
-    others = [c for c in plan.columns if c not in (start, end)]
-    chunks = plan.where(F.col(end) > F.col(start)).select(
-        *others, start, end,
-        F.explode(F.sequence(F.col(start).bitwiseAND(~(RANGE_CHUNK - 1)), F.col(end) - 1, F.lit(RANGE_CHUNK).cast("long"))).alias("_chunk"),
+    ranges = plan.select("chain", "backfill_from", "backfill_to")
+    offered = (
+        rows_in_ranges(upstream.select("chain", "block_number", "ts_ms"), ranges, ["chain"], "block_number", "backfill_from", "backfill_to")
+        .groupBy("chain", "block_number")
+        .agg(F.min("ts_ms").alias("ts_ms"))
     )
-    chunks = chunks.repartition("_chunk", *others[:1]) if others else chunks.repartition("_chunk")
-    lo = F.greatest(F.col(start), F.col("_chunk"))
-    hi = F.least(F.col(end) - 1, F.col("_chunk") + (RANGE_CHUNK - 1))
-    return chunks.select(*others, F.explode(F.sequence(lo, hi)).alias(out))
+    stored = rows_in_ranges(_present_keys(scan_state), ranges, ["chain"], "block_number", "backfill_from", "backfill_to")
+    return offered.join(stored.select("chain", "block_number"), ["chain", "block_number"], "left_anti")
 
 
-def backfill_rows(plan: DataFrame, scan_state: DataFrame) -> DataFrame:
-    """Stand-in upstream rows for a plan: each planned block, stamped with the chain's newest ledger time.
+def apply_backfill(scan_state: DataFrame, upstream: DataFrame, plan: DataFrame) -> DataFrame:
+    """The ledger with each planned range filled from ``upstream``; only absent blocks are added.
 
-    Blocks already stored are left out, so applying the result twice adds nothing the second time.
-    Output: chain, block_number, ts_ms.
+    Every ledger row is kept unchanged (repeats and NULLs included), so applying the result
+    again with the same plan adds nothing.  Output: chain, block_number, ts_ms.
     """
-    newest = scan_state.groupBy("chain").agg(F.max("ts_ms").alias("ts_ms"))
-    wanted = expand_ranges(plan.select("chain", "backfill_from", "backfill_to"), "backfill_from", "backfill_to")
-    stored = (
-        _present_keys(scan_state)
-        .join(plan.select("chain", "backfill_from", "backfill_to"), "chain")
-        .where((F.col("block_number") >= F.col("backfill_from")) & (F.col("block_number") < F.col("backfill_to")))
-        .select("chain", "block_number")
-    )
-    return wanted.join(stored, ["chain", "block_number"], "left_anti").join(newest, "chain", "left").select(
-        "chain", "block_number", "ts_ms"
-    )
+    added = backfill_additions(scan_state, upstream, plan)
+    return scan_state.select("chain", "block_number", "ts_ms").unionByName(added)
 
 
 def backfill_run(
     chains: DataFrame,
     scan_state: DataFrame,
+    upstream: DataFrame,
     lookback_ms: int = LOOKBACK_MS,
     tolerance: int = TOLERANCE,
 ) -> DataFrame:
-    """The ledger after one repair pass: every row unchanged plus the absent blocks of each plan range.
+    """One repair pass: plan every ERROR chain's first gap and fill it from ``upstream``.
 
     Output: chain, block_number, ts_ms.
     """
     plan = backfill_plan(chains, scan_state, lookback_ms, tolerance)
-    added = backfill_rows(plan, scan_state)
-    return scan_state.select("chain", "block_number", "ts_ms").unionByName(added)
+    return apply_backfill(scan_state, upstream, plan)
 
 
 def gap_ranges(scan_state: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ persist each round so that a stopped run resumes at the next one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.sequence import rows_in_ranges
 from ..operators import duplicates, gaps, staging
 from ..session import fresh_location
 from ..sources.tables import Tables
@@ -62,9 +65,54 @@ def run_ledger_merge(spark: SparkSession, target_path: str, batch: DataFrame, ba
     return spark.read.parquet(new_version)
 
 
+def run_backfill(
+    spark: SparkSession,
+    chains: DataFrame,
+    ledger: DataFrame,
+    upstream: DataFrame,
+    output_path: str,
+    lookback_ms: int = gaps.LOOKBACK_MS,
+    tolerance: int = gaps.TOLERANCE,
+) -> DataFrame:
+    """Write the ledger after one repair pass to ``output_path`` and report the chains repaired.
+
+    The ledger is never changed in place: the repaired copy goes to ``output_path/ledger``,
+    partitioned by chain.  The plan is written first (``output_path/plan``) and reused when the
+    job is started again, so a restart after a stop fills the same ranges and, as only absent
+    blocks are added, adds each block at most once.  Returns chain, backfill_from, backfill_to,
+    added_blocks for every planned chain.
+    """
+    plan_path, ledger_path = f"{output_path}/plan", f"{output_path}/ledger"
+    try:
+        plan = spark.read.parquet(plan_path)
+    except Exception:  # first start: no plan written yet
+        gaps.backfill_plan(chains, ledger, lookback_ms, tolerance).write.mode("overwrite").parquet(plan_path)
+        plan = spark.read.parquet(plan_path)
+    added = gaps.backfill_additions(ledger, upstream, plan)
+    repaired = ledger.select("chain", "block_number", "ts_ms").unionByName(added)
+    repaired.write.mode("overwrite").partitionBy("chain").parquet(ledger_path)
+    written = spark.read.parquet(ledger_path)
+    counts = (
+        rows_in_ranges(written, plan, ["chain"], "block_number", "backfill_from", "backfill_to")
+        .groupBy("chain")
+        .agg(F.count(F.lit(1)).alias("added_blocks"))
+    )
+    before = rows_in_ranges(ledger, plan, ["chain"], "block_number", "backfill_from", "backfill_to").groupBy("chain").agg(
+        F.count(F.lit(1)).alias("_before")
+    )
+    return plan.join(counts, "chain", "left").join(before, "chain", "left").select(
+        "chain",
+        "backfill_from",
+        "backfill_to",
+        (F.coalesce("added_blocks", F.lit(0)) - F.coalesce("_before", F.lit(0))).cast("long").alias("added_blocks"),
+    )
+
+
 def repair_until_clean(
     spark: SparkSession,
-    data_dir: str,
+    chains: DataFrame,
+    ledger: DataFrame,
+    fetch_upstream: Callable[[DataFrame], DataFrame],
     run_path: str | None = None,
     max_rounds: int = MAX_ROUNDS,
     lookback_ms: int = gaps.LOOKBACK_MS,
@@ -72,16 +120,15 @@ def repair_until_clean(
 ) -> DataFrame:
     """Plan and backfill every ERROR chain, round after round, until none is ERROR.
 
+    ``fetch_upstream(plan)`` returns upstream ledger rows covering a plan's ranges (for example a
+    read of a node export filtered to them); only absent blocks inside the ranges are taken.
     Each round's added rows and repaired chains are written under ``run_path`` (a fresh folder
     in the shared work area by default); the ledger of the next round is the original plus
     everything added so far, read back from storage, so lineage never grows and a stopped run
-    resumes after its last finished round.  Stand-in rows carry each chain's newest time before
-    any repair, so the lookback window never moves.  Stops after ``max_rounds`` or when a round
-    adds nothing.  Output: chain, rounds, gap_block, tip, level.
+    resumes after its last finished round.  Stops after ``max_rounds`` or when a round adds
+    nothing.  Output: chain, rounds, gap_block, tip, level.
     """
-    t = Tables(spark, data_dir)
-    chains = t.chains
-    base = t.scan_state.select("chain", "block_number", "ts_ms")
+    base = ledger.select("chain", "block_number", "ts_ms")
     run_path = run_path or fresh_location(spark, "repair")
     added_path, repaired_path = f"{run_path}/added", f"{run_path}/repaired"
 
@@ -97,21 +144,15 @@ def repair_until_clean(
         added = spark.read.parquet(added_path).where(F.col("round") <= upto).select("chain", "block_number", "ts_ms")
         return base.unionByName(added)
 
-    newest = base.groupBy("chain").agg(F.max("ts_ms").alias("ts_ms"))
-    done = finished_rounds()
-    for round_no in range(done + 1, max_rounds + 1):
-        ledger = ledger_so_far(round_no - 1)
-        plan = gaps.backfill_plan(chains, ledger, lookback_ms, tolerance)
-        rows = gaps.backfill_rows(plan, ledger).drop("ts_ms").join(newest, "chain", "left")
+    for round_no in range(finished_rounds() + 1, max_rounds + 1):
+        current = ledger_so_far(round_no - 1)
+        plan = gaps.backfill_plan(chains, current, lookback_ms, tolerance)
+        rows = gaps.backfill_additions(current, fetch_upstream(plan), plan)
         rows.write.mode("overwrite").parquet(f"{added_path}/round={round_no}")
-        added = spark.read.parquet(f"{added_path}/round={round_no}").count()
-        if added == 0:
+        if spark.read.parquet(f"{added_path}/round={round_no}").isEmpty():
             break
-        plan.select("chain").write.mode("overwrite").parquet(
-            f"{repaired_path}/round={round_no}"
-        )
-    done = finished_rounds()
-    final = gaps.gaps_check(chains, ledger_so_far(done), lookback_ms, tolerance)
+        plan.select("chain").write.mode("overwrite").parquet(f"{repaired_path}/round={round_no}")
+    final = gaps.gaps_check(chains, ledger_so_far(finished_rounds()), lookback_ms, tolerance)
     try:
         counts = spark.read.parquet(repaired_path).groupBy("chain").agg(F.count(F.lit(1)).alias("rounds"))
     except Exception:  # the ledger needed no repair

@@ -50,12 +50,6 @@ def backfill_plan_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.backfill_plan_all(Tables(spark, data_dir).scan_state)
 
 
-def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after one repair pass from the stand-in upstream."""
-    t = Tables(spark, data_dir)
-    return gaps.backfill_run(t.chains, t.scan_state)
-
-
 def gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing run of blocks over all time."""
     return gaps.gap_ranges(Tables(spark, data_dir).scan_state)
@@ -90,15 +84,6 @@ def ledger_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.ledger_dedup_compaction(Tables(spark, data_dir).scan_state)
 
 
-# Rows stored from this instant on form the batch merged into the compacted ledger.
-MERGE_CUTOFF_MS = 1_790_294_400_000  # 2026-09-25T00:00:00Z
-
-
-def ledger_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compacted ledger after merging the rows stored since the cutoff."""
-    return duplicates.ledger_merge_upsert(Tables(spark, data_dir).scan_state, MERGE_CUTOFF_MS)
-
-
 def duplicate_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily duplicated blocks per chain, exact repeats apart."""
     return duplicates.duplicate_summary_daily(Tables(spark, data_dir).scan_state)

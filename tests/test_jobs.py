@@ -9,7 +9,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import gaps
 from ledgerwatch.plans import archive, jobs, report
 from ledgerwatch.sources import findings as store
 from ledgerwatch.sources.tables import SchemaMismatch, read_table
@@ -21,64 +20,6 @@ def _scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
 
 
-def _python_repair(rows, listed, max_rounds=20, lookback=gaps.LOOKBACK_MS, tolerance=gaps.TOLERANCE):
-    """Plain-Python model of plan-and-backfill rounds over (chain, block, ts) rows."""
-    rows = list(rows)
-    newest = {}
-    for c, b, ts in rows:
-        if ts is not None:
-            newest[c] = max(newest.get(c, ts), ts)
-
-    def check():
-        out = {}
-        for c in listed:
-            mine = [(b, ts) for cc, b, ts in rows if cc == c and b is not None]
-            if not mine:
-                out[c] = (None, None, "NO_DATA")
-                continue
-            present = {b for b, _ in mine}
-            tip = max(present)
-            timed = [ts for _, ts in mine if ts is not None]
-            top = max(timed) if timed else None
-            starts = [b + 1 for b, ts in mine if top is not None and ts is not None and ts > top - lookback and b + 1 not in present]
-            gap = min(starts) if starts else None
-            level = "ERROR" if gap is not None and tip - gap > tolerance else "INFO"
-            out[c] = (gap, tip, level)
-        return out
-
-    rounds = {c: 0 for c in listed}
-    for _ in range(max_rounds):
-        status = check()
-        errors = [c for c, (_, _, lvl) in status.items() if lvl == "ERROR"]
-        if not errors:
-            break
-        for c in errors:
-            gap = status[c][0]
-            present = {b for cc, b, _ in rows if cc == c and b is not None}
-            upto = min(b for b in present if b > gap)
-            rows.extend((c, b, newest[c]) for b in range(gap, upto) if b not in present)
-            rounds[c] += 1
-    return {c: (rounds[c], *check()[c]) for c in listed}
-
-
-def test_repair_until_clean_matches_python_model(spark, sf001):
-    ledger = duckdb_rows(sf001, "SELECT chain, block_number, ts_ms FROM scan_state")
-    listed = [r[0] for r in duckdb_rows(sf001, "SELECT chain FROM chains")]
-    want = _python_repair(ledger, listed)
-    got = {r.chain: (r.rounds, r.gap_block, r.tip, r.level) for r in jobs.repair_until_clean(spark, sf001).collect()}
-    assert got == want
-    assert any(v[0] > 0 for v in got.values())
-
-
-def test_repair_resumes_after_finished_rounds(spark, sf001):
-    run = os.path.join(_scratch(), "repair")
-    first = {r.chain: r for r in jobs.repair_until_clean(spark, sf001, run_path=run, max_rounds=1).collect()}
-    resumed = {r.chain: r for r in jobs.repair_until_clean(spark, sf001, run_path=run).collect()}
-    fresh = {r.chain: r for r in jobs.repair_until_clean(spark, sf001).collect()}
-    assert resumed == fresh
-    assert all(first[c].rounds <= resumed[c].rounds for c in first)
-
-
 def test_health_check_latest_and_history(spark, sf001):
     base = _scratch()
     latest, history = os.path.join(base, "latest"), os.path.join(base, "history")

@@ -17,14 +17,12 @@ QUERIES = {
     "next_present_block": ledger.next_present_block,
     "backfill_plan": ledger.backfill_plan,
     "backfill_plan_all": ledger.backfill_plan_all,
-    "backfill_run": ledger.backfill_run,
     "gap_ranges": ledger.gap_ranges,
     "duplicates_check": ledger.duplicates_check,
     "duplicates_before_last_failure": ledger.duplicates_before_last_failure,
     "legacy_duplicates_reconcile": ledger.legacy_duplicates_reconcile,
     "legacy_duplicates_excess": ledger.legacy_duplicates_excess,
     "ledger_dedup_compaction": ledger.ledger_dedup_compaction,
-    "ledger_merge_upsert": ledger.ledger_merge_upsert,
     "duplicate_summary_daily": ledger.duplicate_summary_daily,
     "failures_check": ledger.failures_check,
     "recent_failure_events": ledger.recent_failure_events,
