@@ -126,11 +126,14 @@ def repair_until_clean(
     in the shared work area by default); the ledger of the next round is the original plus
     everything added so far, read back from storage, so lineage never grows and a stopped run
     resumes after its last finished round.  Stops after ``max_rounds`` or when a round adds
-    nothing.  Output: chain, rounds, gap_block, tip, level.
+    nothing.  After the first round only the chains repaired in the round before are planned
+    again, so later rounds read a shrinking part of the ledger.  Output: chain, rounds,
+    gap_block, tip, level.
     """
     base = ledger.select("chain", "block_number", "ts_ms")
     run_path = run_path or fresh_location(spark, "repair")
     added_path, repaired_path = f"{run_path}/added", f"{run_path}/repaired"
+    plans_path = f"{run_path}/plans"
 
     def finished_rounds() -> int:
         try:
@@ -144,9 +147,22 @@ def repair_until_clean(
         added = spark.read.parquet(added_path).where(F.col("round") <= upto).select("chain", "block_number", "ts_ms")
         return base.unionByName(added)
 
+    def still_open(after: int) -> DataFrame:
+        # Only a chain repaired in the last round can still be ERROR: the others are unchanged.
+        if after == 0:
+            return chains.select("chain")
+        return spark.read.parquet(f"{repaired_path}/round={after}").select("chain")
+
     for round_no in range(finished_rounds() + 1, max_rounds + 1):
-        current = ledger_so_far(round_no - 1)
-        plan = gaps.backfill_plan(chains, current, lookback_ms, tolerance)
+        active = F.broadcast(still_open(round_no - 1))
+        current = ledger_so_far(round_no - 1).join(active, "chain", "left_semi")
+        # The plan is written once and read back: it feeds both the upstream read and the
+        # additions, and a restarted round fills the same ranges.
+        plan_path = f"{plans_path}/round={round_no}"
+        gaps.backfill_plan(chains.join(active, "chain", "left_semi"), current, lookback_ms, tolerance).write.mode(
+            "overwrite"
+        ).parquet(plan_path)
+        plan = spark.read.parquet(plan_path)
         rows = gaps.backfill_additions(current, fetch_upstream(plan), plan)
         rows.write.mode("overwrite").parquet(f"{added_path}/round={round_no}")
         if spark.read.parquet(f"{added_path}/round={round_no}").isEmpty():

@@ -91,7 +91,9 @@ def upsert_partitions(
             current = spark.read.schema(batch.schema).parquet(target_path).select(*batch.columns)
             rows = _touched_rows(current, touched, partition_cols).unionByName(batch)
         combine(rows).write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(batch.schema).parquet(stage)
+    # Rebalance by the partition columns: one file per touched folder, while adaptive execution
+    # still splits a folder that holds far more rows than the others.
+    staged = spark.read.schema(batch.schema).parquet(stage).hint("rebalance", *partition_cols)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
