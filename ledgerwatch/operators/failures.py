@@ -94,3 +94,31 @@ def failure_type_daily(scan_log: DataFrame, types: Iterable[int] = FAILURE_TYPES
         .groupBy("chain", "day", "type")
         .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("block_number").alias("blocks"))
     )
+
+
+def failure_resolution_latency(scan_failures: DataFrame, scan_state: DataFrame) -> DataFrame:
+    """How long failed blocks take to be stored, per chain of the failure table.
+
+    For each failed block: first_failed_ms = its earliest failure record; it is resolved when the
+    ledger holds a row of it with ts_ms at or after first_failed_ms, and its latency is the
+    earliest such ts_ms minus first_failed_ms.  A block stored only before its first failure
+    (an earlier copy, later re-attempted) counts as unresolved.  Both sides are reduced to one
+    row per (chain, block) before the equi-join, so repeated records never multiply.
+    Output: chain, failed_blocks, resolved_blocks, unresolved_blocks, avg_latency_ms, max_latency_ms.
+    """
+    failed = scan_failures.groupBy(*KEY).agg(F.min("ts_ms").alias("_failed"))
+    stored = scan_state.where(F.col("block_number").isNotNull() & F.col("ts_ms").isNotNull()).select(*KEY, "ts_ms")
+    resolved = (
+        stored.join(failed, KEY)
+        .where(F.col("ts_ms") >= F.col("_failed"))
+        .groupBy(*KEY)
+        .agg((F.min("ts_ms") - F.first("_failed")).alias("_latency"))
+    )
+    per_block = failed.join(resolved, KEY, "left")
+    return per_block.groupBy("chain").agg(
+        F.count(F.lit(1)).alias("failed_blocks"),
+        F.count("_latency").alias("resolved_blocks"),
+        F.count(F.when(F.col("_latency").isNull(), 1)).alias("unresolved_blocks"),
+        F.avg("_latency").alias("avg_latency_ms"),
+        F.max("_latency").alias("max_latency_ms"),
+    )

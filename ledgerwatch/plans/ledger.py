@@ -146,3 +146,9 @@ def nft_uri_scheme_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nft_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work-item table with one row per token."""
     return nft.nft_dedup_latest(Tables(spark, data_dir).nft_tokens)
+
+
+def failure_resolution_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chain: failed blocks, how many were stored afterwards, and how long that took."""
+    t = Tables(spark, data_dir)
+    return failures.failure_resolution_latency(t.scan_failures, t.scan_state)

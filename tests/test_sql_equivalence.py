@@ -28,6 +28,7 @@ QUERIES = {
     "recent_failure_events": ledger.recent_failure_events,
     "unresolved_failures": ledger.unresolved_failures,
     "failure_log_reconcile": ledger.failure_log_reconcile,
+    "failure_resolution_latency": ledger.failure_resolution_latency,
     "failure_type_daily": ledger.failure_type_daily,
     "nft_state_counts": ledger.nft_state_counts,
     "nft_progress_check": ledger.nft_progress_check,
