@@ -47,7 +47,8 @@ def recent_blocks(scan_state: DataFrame, lookback_ms: int = LOOKBACK_MS) -> Data
 
 
 def _present_keys(scan_state: DataFrame) -> DataFrame:
-    return scan_state.where(F.col("block_number").isNotNull()).select("chain", "block_number").distinct()
+    stored = scan_state.where(F.col("chain").isNotNull() & F.col("block_number").isNotNull())
+    return stored.select("chain", "block_number").distinct()
 
 
 def gap_starts(scan_state: DataFrame, lookback_ms: int | None = LOOKBACK_MS) -> DataFrame:
@@ -57,11 +58,25 @@ def gap_starts(scan_state: DataFrame, lookback_ms: int | None = LOOKBACK_MS) ->
     whole ledger, so an old row still counts as present.  ``lookback_ms=None`` uses all rows.
     Output: chain, gap_block (distinct).
     """
+    # Every not-null condition the joins below imply is stated here, so the subtrees used twice
+    # (the candidates feed both the anti-join and its pruning bound) stay identical and Spark
+    # reuses their shuffles instead of reading the ledger again.
+    keyed = scan_state.where(F.col("chain").isNotNull() & F.col("block_number").isNotNull())
     if lookback_ms is None:
-        recent = scan_state.where(F.col("block_number").isNotNull())
+        recent = keyed
     else:
         # The window is anchored on every row of the chain, NULL block numbers included.
-        recent = _with_cutoff(scan_state, lookback_ms).where(F.col("block_number").isNotNull())
+        newest = (
+            scan_state.where(F.col("chain").isNotNull())
+            .groupBy("chain")
+            .agg(F.max("ts_ms").alias("_newest"))
+            .where(F.col("_newest").isNotNull())
+        )
+        recent = (
+            keyed.where(F.col("ts_ms").isNotNull())
+            .join(newest, "chain")
+            .where(F.col("ts_ms") > F.col("_newest") - F.lit(lookback_ms))
+        )
     candidates = recent.select("chain", (F.col("block_number") + 1).alias("gap_block")).distinct()
     # Only stored blocks above the lowest candidate can hide one, so prune the lookup side
     # before it is shuffled: at scale the ledger's history is far larger than its last week.
