@@ -27,8 +27,8 @@ def gap_status_backtest(
     before the end of that day, for every listed chain.  Output: as_of, chain, gap_block, tip, level.
     """
     timed = scan_state.where(F.col("ts_ms").isNotNull())
-    first_day = utc_day(timed.select(F.min("ts_ms")).scalar())
-    last_day = utc_day(timed.select(F.max("ts_ms")).scalar())
+    span = timed.agg(F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi")).first()
+    first_day, last_day = utc_day(span["lo"]), utc_day(span["hi"])
 
     stored = timed.where(F.col("block_number").isNotNull()).select(*KEY, "ts_ms", utc_day(F.col("ts_ms")).alias("day"))
 

@@ -154,7 +154,7 @@ def repair_until_clean(
         return spark.read.parquet(f"{repaired_path}/round={after}").select("chain")
 
     for round_no in range(finished_rounds() + 1, max_rounds + 1):
-        active = F.broadcast(still_open(round_no - 1))
+        active = still_open(round_no - 1)
         current = ledger_so_far(round_no - 1).join(active, "chain", "left_semi")
         # The plan is written once and read back: it feeds both the upstream read and the
         # additions, and a restarted round fills the same ranges.

@@ -22,6 +22,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: many initial shuffle partitions
+# that adaptive execution coalesces towards 128 MB each, 256 MB input splits, and one broadcast
+# limit, so a join side is broadcast only after its measured size is found below it.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerwatch", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

@@ -195,8 +195,8 @@ def start_gap_monitor(
             upsert_partitions(keys, blocks_path, stage_path, batch_id, ["chain", "block_range"], _compact_max)
             spark = batch.sparkSession
             touched = keys.select("chain").distinct()
-            ledger = spark.read.schema(keys.schema).parquet(blocks_path).join(F.broadcast(touched), "chain", "left_semi")
-            listed = chains.join(F.broadcast(touched), "chain", "left_semi")
+            ledger = spark.read.schema(keys.schema).parquet(blocks_path).join(touched, "chain", "left_semi")
+            listed = chains.join(touched, "chain", "left_semi")
             status = gaps.gaps_check(listed, ledger.select("chain", "block_number", "ts_ms"), lookback_ms, tolerance)
             write_batch(status, status_path, batch_id)
         finally:
@@ -289,7 +289,7 @@ def start_log_tail(
     running = allocs.where(F.col("status") == "running").select("alloc_id", "task")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.where(F.col("stream").isin(*TAIL_STREAMS)).join(F.broadcast(running), ["alloc_id", "task"], "left_semi")
+        lines = batch.where(F.col("stream").isin(*TAIL_STREAMS)).join(running, ["alloc_id", "task"], "left_semi")
         newest = _keep_tail(lines, n).withColumn(
             "bucket", F.pmod(F.xxhash64("alloc_id"), F.lit(TAIL_BUCKETS)).cast("int")
         )

@@ -58,7 +58,7 @@ def latest_per_key(batches: DataFrame, key: Sequence[str], values: Sequence[str]
 def _touched_rows(current: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
     if len(values) > MAX_LISTED_PARTITIONS:
-        return current.join(F.broadcast(touched), list(partition_cols), "left_semi")
+        return current.join(touched, list(partition_cols), "left_semi")
     conditions = [
         reduce(lambda a, b: a & b, [F.col(c) == F.lit(row[c]) for c in partition_cols]) for row in values
     ]
