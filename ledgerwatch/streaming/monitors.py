@@ -32,7 +32,7 @@ from ..operators import gaps
 from ..operators.failures import FAILURE_TYPES
 from ..operators.logs import TAIL_LINES
 from ..operators.nft import PENDING_STATES, PROCESSED_STATES
-from .sinks import exists, latest_per_key, read_batches, upsert_partitions, write_batch
+from .sinks import exists, latest_per_key, read_batches, touched_partitions, upsert_partitions, write_batch
 
 BLOCK_RANGE = 1 << 20  # blocks per partition folder of the compacted ledger tables
 TAIL_BUCKETS = 64  # partition folders of the log-tail table, by hash of the allocation
@@ -169,6 +169,21 @@ def read_compacted_ledger(spark: SparkSession, target_path: str) -> DataFrame:
 # --- gap monitor ------------------------------------------------------------------------------
 
 
+def _window_rows(rows: DataFrame, lookback_ms: int) -> DataFrame:
+    """Blocks (newest time per block) inside each chain's lookback window, anchored on its newest block."""
+    per_block = rows.groupBy("chain", "block_number").agg(F.max("ts_ms").alias("ts_ms"))
+    newest = per_block.groupBy("chain").agg(F.max("ts_ms").alias("_newest"))
+    return (
+        per_block.join(newest, "chain")
+        .where(F.col("ts_ms") > F.col("_newest") - F.lit(lookback_ms))
+        .select("chain", "block_number", "ts_ms")
+    )
+
+
+def _max_tip(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("chain").agg(F.max("tip").alias("tip"))
+
+
 def start_gap_monitor(
     scan_state: DataFrame,
     chains: DataFrame,
@@ -180,24 +195,54 @@ def start_gap_monitor(
 ) -> StreamingQuery:
     """Keep each listed chain's gap status current as ledger rows arrive, in any order.
 
-    The gap check depends only on which blocks are stored and on each block's newest time, so
-    every batch is merged into a block table (chain, block_number, newest ts_ms) under
-    ``output_path/blocks``; then the check is recomputed for the chains the batch touched and
-    their status written to ``output_path/status``.  The result after all rows equals the batch
-    gap check over the whole ledger, late and repeated rows included.
+    Three tables under ``output_path`` carry the state, each merged per batch with
+    :func:`ledgerwatch.streaming.sinks.upsert_partitions`:
+
+    * ``blocks``: every stored block with its newest time, partitioned by chain and block range;
+    * ``window``: the blocks inside each chain's lookback window.  A chain's newest time never
+      decreases, so a block that leaves the window never returns, and the table stays the size
+      of one lookback period however long the ledger grows;
+    * ``tips``: each chain's highest block.
+
+    A batch then looks up ``b + 1`` of every window block ``b`` in the block ranges those
+    candidates fall in (and no others), and writes the touched chains' status to
+    ``output_path/status``.  Work per batch follows the batch and the window, not the history.
+    The result after all rows equals the batch gap check over the whole ledger, late and
+    repeated rows included.
     """
-    blocks_path, status_path = f"{output_path}/blocks", f"{output_path}/status"
-    stage_path = f"{checkpoint_path}/staged"
+    blocks_path, window_path = f"{output_path}/blocks", f"{output_path}/window"
+    tips_path, status_path = f"{output_path}/tips", f"{output_path}/status"
+    staged = f"{checkpoint_path}/staged"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         keys = _ledger_keys(batch, "max").persist()
         try:
-            upsert_partitions(keys, blocks_path, stage_path, batch_id, ["chain", "block_range"], _compact_max)
             spark = batch.sparkSession
+            upsert_partitions(keys, blocks_path, f"{staged}/blocks", batch_id, ["chain", "block_range"], _compact_max)
+            timed = keys.where(F.col("ts_ms").isNotNull()).select("chain", "block_number", "ts_ms")
+            upsert_partitions(timed, window_path, f"{staged}/window", batch_id, ["chain"], lambda rows: _window_rows(rows, lookback_ms))
+            tips = keys.groupBy("chain").agg(F.max("block_number").alias("tip"))
+            upsert_partitions(tips, tips_path, f"{staged}/tips", batch_id, ["chain"], _max_tip)
+
             touched = keys.select("chain").distinct()
-            ledger = spark.read.schema(keys.schema).parquet(blocks_path).join(touched, "chain", "left_semi")
-            listed = chains.join(touched, "chain", "left_semi")
-            status = gaps.gaps_check(listed, ledger.select("chain", "block_number", "ts_ms"), lookback_ms, tolerance)
+            window = spark.read.schema("chain string, block_number long, ts_ms long").parquet(window_path)
+            window = window.join(touched, "chain", "left_semi")
+            candidates = window.select("chain", (F.col("block_number") + 1).alias("block_number")).withColumn(
+                "block_range", _block_range()
+            )
+            stored = spark.read.schema(keys.schema).parquet(blocks_path)
+            ranges = candidates.select("chain", "block_range").distinct()
+            present = touched_partitions(stored, ranges, ["chain", "block_range"]).select("chain", "block_number")
+            firsts = (
+                candidates.join(present, ["chain", "block_number"], "left_anti")
+                .groupBy("chain")
+                .agg(F.min("block_number").alias("gap_block"))
+            )
+            tip = spark.read.schema("chain string, tip long").parquet(tips_path).join(touched, "chain", "left_semi")
+            listed = chains.select("chain").distinct().join(touched, "chain", "left_semi")
+            status = listed.join(tip, "chain", "left").join(firsts, "chain", "left").select(
+                "chain", "gap_block", "tip", gaps.gap_level(F.col("gap_block"), F.col("tip"), tolerance).alias("level")
+            )
             write_batch(status, status_path, batch_id)
         finally:
             keys.unpersist()

@@ -55,7 +55,12 @@ def latest_per_key(batches: DataFrame, key: Sequence[str], values: Sequence[str]
     return batches.groupBy(*key).agg(newest).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _touched_rows(current: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+def touched_partitions(current: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows of the partitioned table ``current`` in the partitions listed by ``touched``.
+
+    Up to ``MAX_LISTED_PARTITIONS`` partitions are named as literals, so the scan reads only
+    their folders; more are selected with a semi-join.
+    """
     values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
     if len(values) > MAX_LISTED_PARTITIONS:
         return current.join(touched, list(partition_cols), "left_semi")
@@ -89,7 +94,7 @@ def upsert_partitions(
         rows = batch
         if exists(spark, target_path):
             current = spark.read.schema(batch.schema).parquet(target_path).select(*batch.columns)
-            rows = _touched_rows(current, touched, partition_cols).unionByName(batch)
+            rows = touched_partitions(current, touched, partition_cols).unionByName(batch)
         combine(rows).write.mode("overwrite").parquet(stage)
     # Rebalance by the partition columns: one file per touched folder, while adaptive execution
     # still splits a folder that holds far more rows than the others.
