@@ -46,9 +46,14 @@ def recent_blocks(scan_state: DataFrame, lookback_ms: int = LOOKBACK_MS) -> Data
     return _with_cutoff(scan_state, lookback_ms).select(*scan_state.columns)
 
 
-def _present_keys(scan_state: DataFrame) -> DataFrame:
+def _stored_rows(scan_state: DataFrame) -> DataFrame:
+    """(chain, block_number) of every ledger row with a block number, repeats kept."""
     stored = scan_state.where(F.col("chain").isNotNull() & F.col("block_number").isNotNull())
-    return stored.select("chain", "block_number").distinct()
+    return stored.select("chain", "block_number")
+
+
+def _present_keys(scan_state: DataFrame) -> DataFrame:
+    return _stored_rows(scan_state).distinct()
 
 
 def gap_starts(scan_state: DataFrame, lookback_ms: int | None = LOOKBACK_MS) -> DataFrame:
@@ -79,10 +84,12 @@ def gap_starts(scan_state: DataFrame, lookback_ms: int | None = LOOKBACK_MS) ->
         )
     candidates = recent.select("chain", (F.col("block_number") + 1).alias("gap_block")).distinct()
     # Only stored blocks above the lowest candidate can hide one, so prune the lookup side
-    # before it is shuffled: at scale the ledger's history is far larger than its last week.
+    # before anything is shuffled: at scale the ledger's history is far larger than its last
+    # week.  The rows are filtered first and never deduplicated (an anti-join needs no unique
+    # keys), so the history is read but only the pruned range crosses the network.
     floor = candidates.groupBy("chain").agg(F.min("gap_block").alias("_floor"))
     lookup = (
-        _present_keys(scan_state)
+        _stored_rows(scan_state)
         .join(floor, "chain")
         .where(F.col("block_number") >= F.col("_floor"))
         .select("chain", F.col("block_number").alias("gap_block"))
@@ -185,10 +192,11 @@ def backfill_plan_all(scan_state: DataFrame, lookback_ms: int = LOOKBACK_MS) ->
     # The next stored block above an absent block always starts a run, and only blocks above
     # the lowest gap can be an answer: prune the lookup side to that range first.
     targets = (
-        _present_keys(scan_state)
+        _stored_rows(scan_state)
         .join(floor, "chain")
         .where(F.col("block_number") > F.col("_floor"))
         .select("chain", "block_number")
+        .distinct()
     )
     probes = starts.select("chain", F.col("gap_block").alias("block_number"))
     found = next_greater(probes, targets, ["chain"], "block_number", out_key="backfill_to")
@@ -212,7 +220,7 @@ def backfill_additions(scan_state: DataFrame, upstream: DataFrame, plan: DataFra
         .groupBy("chain", "block_number")
         .agg(F.min("ts_ms").alias("ts_ms"))
     )
-    stored = rows_in_ranges(_present_keys(scan_state), ranges, ["chain"], "block_number", "backfill_from", "backfill_to")
+    stored = rows_in_ranges(_stored_rows(scan_state), ranges, ["chain"], "block_number", "backfill_from", "backfill_to")
     return offered.join(stored.select("chain", "block_number"), ["chain", "block_number"], "left_anti")
 
 
