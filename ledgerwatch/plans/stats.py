@@ -54,3 +54,9 @@ def gap_status_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap check replayed as of the end of every day."""
     t = Tables(spark, data_dir)
     return backtest.gap_status_backtest(t.chains, t.scan_state)
+
+
+def ingest_vs_block_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks first stored per listed chain and day against the chain's production rate."""
+    t = Tables(spark, data_dir)
+    return ledger_stats.ingest_vs_block_rate_daily(t.chains, t.scan_state)

@@ -74,6 +74,7 @@ QUERIES = {
     "stalled_chains": stats.stalled_chains,
     "late_blocks": stats.late_blocks,
     "ingest_rate_anomalies": stats.ingest_rate_anomalies,
+    "ingest_vs_block_rate_daily": stats.ingest_vs_block_rate_daily,
     "unlisted_chains": stats.unlisted_chains,
     "gap_status_backtest": stats.gap_status_backtest,
     "stream_failure_alerts": streams.stream_failure_alerts,
