@@ -11,9 +11,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.sequence import rows_in_ranges
-from ..operators import duplicates, gaps, staging
+from ..operators import duplicates, gaps, nft, staging
 from ..session import fresh_location
 from ..sources.tables import Tables
 
@@ -44,27 +45,67 @@ def run_ledger_compaction(spark: SparkSession, ledger: DataFrame, output_path: s
     _replace_partitions(duplicates.ledger_dedup_compaction(ledger), output_path, "chain")
 
 
-def run_ledger_merge(spark: SparkSession, target_path: str, batch: DataFrame, batch_id: str, applied_path: str) -> DataFrame:
-    """Merge a batch of ledger rows into the compacted table at ``target_path`` by key.
+def _current_version(spark: SparkSession, target_path: str, applied_path: str) -> str:
+    """The folder holding the table's latest version: the newest one recorded, else ``target_path``."""
+    try:
+        last = spark.read.parquet(applied_path).orderBy(F.col("seq").desc()).select("version").first()
+    except AnalysisException:  # nothing applied yet
+        return target_path
+    return last["version"] if last else target_path
+
 
-    The merged table is written to a new version folder and the batch id recorded; a batch
-    already recorded is skipped, and merging is idempotent anyway (the smaller time wins).
-    Returns the merged table.
+def _merge_versioned(
+    spark: SparkSession,
+    target_path: str,
+    applied_path: str,
+    batch_id: str,
+    merge: Callable[[DataFrame], DataFrame],
+    name: str,
+) -> DataFrame:
+    """Apply ``merge`` to the table's latest version once per ``batch_id`` and return the result.
+
+    Each merge writes a new version folder, then appends (batch_id, version, seq) to the log at
+    ``applied_path``.  A batch already in the log is skipped.  A run stopped between the two
+    writes leaves an unrecorded folder, and the rerun merges again from the same version, so
+    the recorded table never holds a batch twice.
     """
+    current = _current_version(spark, target_path, applied_path)
     try:
-        applied = spark.read.parquet(applied_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    except Exception:  # nothing applied yet
-        applied = False
-    current = spark.read.parquet(target_path)
-    if applied:
-        return current
-    merged = duplicates.merge_ledger(current, batch)
-    new_version = fresh_location(spark, "ledger-version")
-    merged.write.partitionBy("chain").parquet(new_version)
-    spark.createDataFrame([(batch_id, new_version)], "batch_id string, version string").write.mode("append").parquet(applied_path)
+        log = spark.read.parquet(applied_path)
+    except AnalysisException:  # first batch
+        log = None
+    if log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty():
+        return spark.read.parquet(current)
+    seq = 1 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
+    new_version = fresh_location(spark, name)
+    merge(spark.read.parquet(current)).write.partitionBy("chain").parquet(new_version)
+    record = spark.createDataFrame([(batch_id, new_version, seq)], "batch_id string, version string, seq long")
+    record.write.mode("append").parquet(applied_path)
     return spark.read.parquet(new_version)
 
 
+def run_ledger_merge(spark: SparkSession, target_path: str, batch: DataFrame, batch_id: str, applied_path: str) -> DataFrame:
+    """Merge a batch of ledger rows into the compacted table first written at ``target_path``.
+
+    Later versions go to new folders recorded in ``applied_path``; a batch already recorded is
+    skipped, and merging is idempotent anyway (the smaller time wins).  Returns the merged table.
+    """
+    return _merge_versioned(
+        spark, target_path, applied_path, batch_id, lambda current: duplicates.merge_ledger(current, batch), "ledger-version"
+    )
+
+
+def run_nft_merge(spark: SparkSession, target_path: str, export: DataFrame, export_id: str, applied_path: str) -> DataFrame:
+    """Upsert an NFT work-item export into the one-row-per-token table by (chain, contract, token_id).
+
+    The newest update of a token wins.  An export already recorded in ``applied_path`` is
+    skipped, and a retried export changes nothing.  Returns the merged table.
+    """
+    return _merge_versioned(
+        spark, target_path, applied_path, export_id, lambda current: nft.merge_tokens(current, export), "nft-version"
+    )
+
+
 def run_backfill(
     spark: SparkSession,
     chains: DataFrame,

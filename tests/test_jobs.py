@@ -110,3 +110,39 @@ def test_schema_mismatch_fails_the_read(spark):
 def test_missing_source_fails_the_read(spark):
     with pytest.raises(Exception):
         read_table(spark, _scratch(), "scan_state").count()
+
+
+def test_ledger_merge_applies_each_batch_once_and_chains_versions(spark):
+    run = _scratch()
+    target, applied = f"{run}/target", f"{run}/applied"
+    schema = "chain string, block_number bigint, ts_ms bigint"
+    # Made-up compacted ledger and two batches of newly stored rows.
+    spark.createDataFrame([("a", 1, 10), ("a", 2, 20)], schema).write.partitionBy("chain").parquet(target)
+    first = spark.createDataFrame([("a", 2, 5), ("a", 3, 30), ("b", 1, None), ("b", None, 7)], schema)
+    second = spark.createDataFrame([("a", 4, 40), ("a", 1, 99)], schema)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select("chain", "block_number", "ts_ms").collect())
+
+    after_first = rows(jobs.run_ledger_merge(spark, target, first, "batch-1", applied))
+    assert after_first == [("a", 1, 10), ("a", 2, 5), ("a", 3, 30), ("b", 1, None)]
+    assert rows(jobs.run_ledger_merge(spark, target, first, "batch-1", applied)) == after_first
+    after_second = rows(jobs.run_ledger_merge(spark, target, second, "batch-2", applied))
+    assert after_second == sorted(after_first + [("a", 4, 40)])
+    assert spark.read.parquet(applied).count() == 2
+
+
+def test_nft_merge_keeps_the_newest_update_per_token(spark):
+    run = _scratch()
+    target, applied = f"{run}/target", f"{run}/applied"
+    schema = "chain string, contract string, token_id string, block_number bigint, state int, metadata_uri string, updated_ms bigint"
+    # Made-up work items: one token updated by the export, one new token, one repeated row.
+    base = [("a", "0x1", "1", 5, 0, None, 100), ("a", "0x1", "2", 6, 1, "ipfs://x", 100)]
+    export = [("a", "0x1", "1", 5, 2, "https://y", 200), ("a", "0x2", "7", None, 0, None, 150), ("a", "0x2", "7", None, 0, None, 150)]
+    spark.createDataFrame(base, schema).write.partitionBy("chain").parquet(target)
+    merged = jobs.run_nft_merge(spark, target, spark.createDataFrame(export, schema), "export-1", applied)
+    again = jobs.run_nft_merge(spark, target, spark.createDataFrame(export, schema), "export-1", applied)
+    cols = ["chain", "contract", "token_id", "block_number", "state", "metadata_uri", "updated_ms"]
+    want = sorted([base[1], export[0], export[1]])
+    assert sorted(tuple(r) for r in merged.select(*cols).collect()) == want
+    assert sorted(tuple(r) for r in again.select(*cols).collect()) == want
