@@ -20,6 +20,18 @@ def load_snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.load_snapshot_catalog(Tables(spark, data_dir).snapshot_pages)
 
 
+def run_load_catalog(spark: SparkSession, data_dir: str, catalog_path: str, quarantine_path: str) -> DataFrame:
+    """Write the parsed catalog to ``catalog_path`` and the invalid pages to ``quarantine_path``.
+
+    Both tables are replaced as a whole, so a rerun after a stop writes the same two tables.
+    Returns the quarantined pages (page_id and the raw columns) as written.
+    """
+    pages = Tables(spark, data_dir).snapshot_pages
+    catalog.load_snapshot_catalog(pages).write.mode("overwrite").parquet(catalog_path)
+    catalog.quarantined_pages(pages).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
 def snapshot_index_list(spark: SparkSession, data_dir: str, pattern: str = INDEX_PATTERN) -> DataFrame:
     """Restorable indices: each snapshot with its first index, filtered and sorted."""
     return archive.snapshot_index_list(load_snapshot_catalog(spark, data_dir), pattern)

@@ -146,3 +146,14 @@ def test_nft_merge_keeps_the_newest_update_per_token(spark):
     want = sorted([base[1], export[0], export[1]])
     assert sorted(tuple(r) for r in merged.select(*cols).collect()) == want
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == want
+
+
+def test_catalog_job_quarantines_invalid_pages(spark, sf001):
+    run = _scratch()
+    quarantined = archive.run_load_catalog(spark, sf001, f"{run}/catalog", f"{run}/quarantine")
+    pages = duckdb_rows(sf001, "SELECT page_id FROM snapshot_pages WHERE NOT coalesce(json_valid(doc), false)")
+    assert sorted(r.page_id for r in quarantined.collect()) == sorted(r[0] for r in pages)
+    assert len(pages) >= 1
+    written = spark.read.parquet(f"{run}/catalog")
+    assert written.count() == archive.load_snapshot_catalog(spark, sf001).count()
+    assert written.join(quarantined.select("page_id"), "page_id", "left_semi").isEmpty()
