@@ -17,6 +17,7 @@ from ..functions.sequence import rows_in_ranges
 from ..operators import duplicates, gaps, nft, staging
 from ..session import fresh_location
 from ..sources.tables import Tables
+from ..streaming.sinks import committed
 
 MAX_ROUNDS = 20
 
@@ -124,11 +125,9 @@ def run_backfill(
     added_blocks for every planned chain.
     """
     plan_path, ledger_path = f"{output_path}/plan", f"{output_path}/ledger"
-    try:
-        plan = spark.read.parquet(plan_path)
-    except Exception:  # first start: no plan written yet
+    if not committed(spark, plan_path):  # first start, or stopped while writing the plan
         gaps.backfill_plan(chains, ledger, lookback_ms, tolerance).write.mode("overwrite").parquet(plan_path)
-        plan = spark.read.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
     added = gaps.backfill_additions(ledger, upstream, plan)
     repaired = ledger.select("chain", "block_number", "ts_ms").unionByName(added)
     repaired.write.mode("overwrite").partitionBy("chain").parquet(ledger_path)
