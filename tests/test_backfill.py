@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from hypothesis import given, settings
@@ -109,3 +110,16 @@ def test_run_backfill_writes_a_new_copy_and_restarts_cleanly(spark):
     assert written.count() == len(rows) + 2
     assert written.groupBy("chain", "block_number").count().where(F.col("count") > 1).isEmpty()
     assert ledger.count() == len(rows)
+
+
+def test_run_backfill_rewrites_a_plan_left_unfinished(spark):
+    rows = [("a", b, DAY) for b in range(0, 30) if b not in (5, 6)]
+    ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    chains = spark.createDataFrame([("a",)], "chain string")
+    upstream = _full_upstream(spark, rows, {"a": 2 * DAY})
+    out = tempfile.mkdtemp(prefix="run-") + "/backfill"
+    # A plan folder without its success marker, as a stopped write leaves it (made-up range).
+    spark.createDataFrame([("a", 20, 25)], PLAN_SCHEMA).write.parquet(out + "/plan")
+    os.remove(out + "/plan/_SUCCESS")
+    report = jobs.run_backfill(spark, chains, ledger, upstream, out, tolerance=3).collect()
+    assert [(r.backfill_from, r.backfill_to, r.added_blocks) for r in report] == [(5, 7, 2)]
