@@ -100,7 +100,7 @@ def _shared_hashes(rows: DataFrame, find: Callable[[dict], np.ndarray], whole_gr
         offsets = pa.array(np.append(starts, len(ids)), pa.int32())
         return pa.table({"id": pa.array(ids[starts]), "hashes": pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))})
 
-    notes = rows.where("id is not null").mapInArrow(send, _NOTE)
+    notes = rows.mapInArrow(send, _NOTE)
     answers = notes.groupBy("bucket").applyInArrow(answer, "id long, hashes array<long>")
     return answers.groupBy("id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
 
@@ -120,7 +120,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     if width < PERIOD:
         raise ValueError(f"a window needs at least {PERIOD} words")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = every.where("id is not null")
 
     def anchors(row: dict) -> np.ndarray:
         return _anchors(word_hashes(row["data"]), width)[1]
@@ -151,6 +152,9 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 texts.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], ["id", "text", "n_words", "n_removed"])
 
+    # Both joins deal the texts out by id in the same way, so that they are shuffled once.
     near = rows.join(_shared_hashes(rows, anchors, whole_group=True), "id")
     repeated = _shared_hashes(near, windows, whole_group=False)
-    return rows.join(repeated, "id", "left").mapInArrow(clean, "id long, text string, n_words long, n_removed long")
+    result = "id long, text string, n_words long, n_removed long"
+    cleaned = rows.join(repeated, "id", "left").mapInArrow(clean, result)
+    return cleaned.unionByName(every.where("id is null").withColumn("hashes", F.lit(None).cast("array<long>")).mapInArrow(clean, result))
