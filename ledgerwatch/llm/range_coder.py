@@ -17,7 +17,7 @@ import zlib
 
 import numpy as np
 
-MAX_LANES = 4096
+MAX_LANES = 8192
 MIN_STEPS = 64
 MAX_IDS = 100_000  # ids lie below this
 _HEADER = struct.Struct("<IIIIII")
@@ -26,7 +26,7 @@ _TOTAL_BITS, _TOTAL = 20, 1 << 20  # the mixture
 _REGISTER_BITS, _DIGIT_BITS = 52, 32
 _LOW_BITS = _REGISTER_BITS - _DIGIT_BITS
 _LOW_MASK, _REGISTER_MASK = (1 << _LOW_BITS) - 1, (1 << _REGISTER_BITS) - 1
-_PAIRS = 1 << 18  # entries for order 2
+_PAIRS = 1 << 16  # entries for order 2
 _TRUST = 3
 
 
@@ -88,12 +88,8 @@ class _Predictor:
         return low, high - low
 
     def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
-        for table, place, entry, guess in ((self.one, self.last, self.entry_one, self.guess_one), (self.two, self.pair, self.entry_two, self.guess_two)):
-            trusted = (entry & _TRUST) > 0
-            new = np.where(trusted, entry - 1, ids << 2)
-            same = np.flatnonzero(guess == ids)
-            new[same] = np.minimum(entry[same] + 1, entry[same] | _TRUST)
-            table[place] = new
+        if self.steps % 2:  # half of the ids teach enough
+            self._teach(ids)
         self.before, self.last = self.last, ids
         self.recent.append(ids)
         self.steps += 1
@@ -106,6 +102,14 @@ class _Predictor:
             self.recent = []
             self._share()
 
+    def _teach(self, ids: np.ndarray) -> None:
+        for table, place, entry, guess in ((self.one, self.last, self.entry_one, self.guess_one), (self.two, self.pair, self.entry_two, self.guess_two)):
+            trusted = (entry & _TRUST) > 0
+            new = np.where(trusted, entry - 1, ids << 2)
+            same = np.flatnonzero(guess == ids)
+            new[same] = np.minimum(entry[same] + 1, entry[same] | _TRUST)
+            table[place] = new
+
 
 def encode_block(ids: np.ndarray) -> bytes:
     """The coded form of a run of ids below ``MAX_IDS``."""

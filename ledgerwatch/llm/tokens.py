@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 
 ID_BYTES = 4
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_GAP = re.compile(r"\s(?:\s|\Z)")
 
 
 class TextEncoder:
@@ -45,27 +47,26 @@ class TextEncoder:
 
     def _learn(self, keys: set[str]) -> None:
         """Keys are words that follow a space, or a line feed and the word after it."""
-        words, usable = self.words, []
-        for key in keys:
-            if key in self.previous:
-                words[key] = self.previous[key]
-                continue
-            body = key[1:] if key[:1] == "\n" else key
-            if body and not body[0].isspace() and not body[-1].isspace():
-                usable.append(key)
-            else:
-                words[key] = None  # its ids depend on the white space around it
-        # Encoding many words as one text is faster; the lengths of its tokens tell the words apart.
-        for k in range(0, len(usable), 200):
-            some = usable[k : k + 200]
-            texts = [key if key[0] == "\n" else " " + key for key in some]
-            ids = self._ids(["".join(texts)])[0]
+        words, known = self.words, keys & self.previous.keys()
+        words.update(zip(known, map(self.previous.__getitem__, known)))
+        new = list(keys - known)
+        for k in range(0, len(new), 200):
+            some = new[k : k + 200]
+            texts = [key if key[:1] == "\n" else " " + key for key in some]
+            joined = "".join(texts)
+            if _GAP.search(joined):
+                # The ids of some words depend on the white space around them.
+                bodies = [text[1:] for text in texts]
+                usable = [bool(body) and not body[0].isspace() and not body[-1].isspace() for body in bodies]
+                words.update((key, None) for key, good in zip(some, usable) if not good)
+                some, texts = list(compress(some, usable)), list(compress(texts, usable))
+                joined = "".join(texts)
+            # Encoding many words as one text is faster; the lengths of its tokens tell the words apart.
+            ids = self._ids([joined])[0]
             token_ends = np.cumsum(self.token_bytes[np.frombuffer(ids, "<u4")])
-            word_ends = np.cumsum([len(text.encode()) for text in texts])
-            start = 0
-            for key, end in zip(some, ((np.searchsorted(token_ends, word_ends) + 1) * ID_BYTES).tolist()):
-                words[key] = ids[start:end]
-                start = end
+            word_ends = np.cumsum(list(map(len, texts if joined.isascii() else map(str.encode, texts))), dtype=np.int64)
+            ends = ((np.searchsorted(token_ends, word_ends) + 1) * ID_BYTES).tolist()
+            words.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends], ends))))
 
     def _slow(self, text: str) -> bytes:
         """For texts with runs of white space: cut only at single spaces between two words."""
