@@ -8,7 +8,7 @@ Around those found in two documents or more, the full windows are then compared
 
 To compare, each task keeps the smallest document id for each hash that it has seen, and sends it to the
 hash's bucket as packed arrays; a passage that a third of all documents hold so reaches its bucket once
-for each batch of texts.  Buckets answer with the hashes that matter for a document.
+for each batch of texts.  Buckets answer with the hashes that matter, packed again by document bucket.
 
 Words are runs of characters other than ASCII white space.  Hashes have 64 bits.  Ids must be whole
 numbers.  Null texts have no words.  Rows that share an id are one document, and rows without an id
@@ -22,6 +22,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,7 @@ from ledgerwatch.llm.words import covered, window_hashes, word_hashes
 WIDTH = 13
 PERIOD = 7
 COVER = np.isin(np.arange(PERIOD), [0, 1, 3])
-_NOTE = "bucket int, answered boolean, ids binary, hashes binary"
-_NOTE_NAMES = ["bucket", "answered", "ids", "hashes"]
+_PARCEL = "bucket int, answered boolean, ids binary, hashes binary"
 
 
 def _anchors(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,19 +60,22 @@ def _judge(ids: np.ndarray, hashes: np.ndarray, whole_group: bool) -> tuple[np.n
     return ids, hashes, first, answered
 
 
-def _notes(ids: np.ndarray, hashes: np.ndarray, buckets: int, whole_group: bool) -> pa.RecordBatch:
-    """What one batch of texts sends: its first holders by hash, and what it can answer by itself."""
-    ids, hashes, first, answered = _judge(ids, hashes, whole_group)
+def _parcels(*parts: tuple[np.ndarray, bool, np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket of each part (buckets, answered, ids, hashes), with its ids and hashes packed."""
     rows = []
-    for known, chosen in ((False, first), (True, answered)):
-        some_ids, some = ids[chosen], hashes[chosen]
-        bucket = (some_ids if known else (some >> np.uint64(20)).astype(np.int64)) % buckets
-        order = np.lexsort((some_ids, bucket))  # neighbouring ids compress well
-        bucket, some_ids, some = bucket[order], some_ids[order], some[order]
+    for bucket, answered, ids, hashes in parts:
+        order = np.lexsort((ids, bucket))  # neighbouring ids compress well
+        bucket, ids, hashes = bucket[order], ids[order], hashes[order]
         edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist() if len(bucket) else []
-        rows += [(int(bucket[a]), known, some_ids[a:b].tobytes(), some[a:b].tobytes()) for a, b in zip(edges, edges[1:])]
-    columns = zip(*rows) if rows else [[]] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))], _NOTE_NAMES)
+        rows += [(int(bucket[a]), answered, ids[a:b].tobytes(), hashes[a:b].tobytes()) for a, b in zip(edges, edges[1:])]
+    types = {"bucket": pa.int32(), "answered": pa.bool_(), "ids": pa.binary(), "hashes": pa.binary()}
+    columns = zip(*rows) if rows else [[]] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
+
+
+def _unpacked(parcels: pa.Table, answered: bool) -> tuple[np.ndarray, np.ndarray]:
+    chosen = parcels.filter(parcels.column("answered") if answered else pc.invert(parcels.column("answered")))
+    return tuple(np.frombuffer(b"".join(chosen.column(name).to_pylist()), kind) for name, kind in (("ids", np.int64), ("hashes", np.uint64)))
 
 
 def _shared_hashes(rows: DataFrame, find: Callable[[dict], np.ndarray], whole_group: bool) -> DataFrame:
@@ -80,29 +83,30 @@ def _shared_hashes(rows: DataFrame, find: Callable[[dict], np.ndarray], whole_gr
     buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """To each hash's bucket its first holder, and to each document's what this batch can answer."""
         for batch in batches:
             found = [find(row) for row in _rows(batch)]
             ids = np.repeat(batch.column("id").to_numpy(), [len(x) for x in found])
-            yield _notes(ids, np.concatenate([np.empty(0, np.uint64), *found]), buckets, whole_group)
-
-    def answer(notes: pa.Table) -> pa.Table:
-        parts = {False: ([], []), True: ([], [])}
-        for known, ids, hashes in zip(*(notes.column(name).to_pylist() for name in _NOTE_NAMES[1:])):
-            parts[known][0].append(np.frombuffer(ids, np.int64))
-            parts[known][1].append(np.frombuffer(hashes, np.uint64))
-        none = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        ids, hashes, _, answered = _judge(*(np.concatenate(a + b) for a, b in zip(parts[False], none)), whole_group)
-        ids = np.concatenate([ids[answered], *parts[True][0]])
-        hashes = np.concatenate([hashes[answered], *parts[True][1]])
+            ids, hashes, first, answered = _judge(ids, np.concatenate([np.empty(0, np.uint64), *found]), whole_group)
+            by_hash = (hashes[first] >> np.uint64(20)).astype(np.int64) % buckets
+            yield _parcels((by_hash, False, ids[first], hashes[first]), (ids[answered] % buckets, True, ids[answered], hashes[answered]))
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        ids, hashes, _, answered = _judge(*_unpacked(parcels, False), whole_group)
+        known_ids, known_hashes = _unpacked(parcels, True)
+        ids, hashes = np.concatenate([ids[answered], known_ids]), np.concatenate([hashes[answered], known_hashes])
+        return pa.Table.from_batches([_parcels((ids % buckets, True, ids, hashes))])
+
+    def deliver(parcels: pa.Table) -> pa.Table:
+        ids, hashes = _unpacked(parcels, True)
         order = np.argsort(ids, kind="stable")
         ids, hashes = ids[order], hashes[order]
-        starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else np.empty(0, np.int64)
+        starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
         offsets = pa.array(np.append(starts, len(ids)), pa.int32())
         return pa.table({"id": pa.array(ids[starts]), "hashes": pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))})
 
-    notes = rows.mapInArrow(send, _NOTE)
-    answers = notes.groupBy("bucket").applyInArrow(answer, "id long, hashes array<long>")
-    return answers.groupBy("id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    answers = rows.mapInArrow(send, _PARCEL).groupBy("bucket").applyInArrow(answer, _PARCEL)
+    return answers.groupBy("bucket").applyInArrow(deliver, "id long, hashes array<long>")
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
