@@ -17,7 +17,7 @@ import zlib
 
 import numpy as np
 
-MAX_LANES = 8192
+MAX_LANES = 4096
 MIN_STEPS = 64
 MAX_IDS = 100_000  # ids lie below this
 _HEADER = struct.Struct("<IIIIII")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.range_coder import decode_block, encode_block
 from ledgerwatch.llm.tokens import ID_BYTES, encoder
 
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 ENCODE_TEXTS = 500
 
 
