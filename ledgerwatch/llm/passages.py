@@ -80,7 +80,7 @@ def _unpacked(parcels: pa.Table, answered: bool) -> tuple[np.ndarray, np.ndarray
 
 def _shared_hashes(rows: DataFrame, find: Callable[[dict], np.ndarray], whole_group: bool) -> DataFrame:
     """(id, hashes) for the documents that share hashes, among those that ``find`` gives for each row."""
-    buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """To each hash's bucket its first holder, and to each document's what this batch can answer."""
