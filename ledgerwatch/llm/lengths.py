@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.storage import stored
 from ledgerwatch.llm.token_files import encoded_texts
 from ledgerwatch.llm.tokens import ID_BYTES
 
@@ -36,7 +37,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``truncated_tokens`` are left if every text is cut to this length; ``quantile`` is the share of
     texts that are no longer than this.  An empty table gives no rows.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    counts = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "length-counts")  # read twice below
     counts = counts.withColumn("span", F.floor(F.col("n_tokens") / SPAN))
     # The running sums go over spans of lengths first, so that no task needs the whole histogram.
     spans = counts.groupBy("span").agg(F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("tokens"))
