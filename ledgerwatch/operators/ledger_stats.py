@@ -176,27 +176,27 @@ def ingest_vs_block_rate_daily(chains: DataFrame, scan_state: DataFrame) -> Data
     """Per listed chain and UTC day: blocks first stored that day against what the chain produces.
 
     new_blocks = distinct blocks whose smallest non-NULL storage time falls on the day;
-    expected_blocks = a day's worth of blocks at the chain's registered ``block_time_ms``;
-    coverage = new_blocks / expected_blocks.  Days run from the chain's first to its last day
-    with a stored block; days without one count 0, so a stalled ingester shows as a run of zeros.
+    expected_blocks = a day's worth of blocks, in fractions, at the chain's registered ``block_time_ms``;
+    coverage = new_blocks / expected_blocks.  Days run from the chain's first day with a stored
+    block, or the ledger's first day if it has none, to the ledger's last day.  Days without a block
+    count 0, so an ingester that stopped or never started shows as a run of zeros.
     Output: chain, day, new_blocks, expected_blocks, coverage.
     """
     per_day = first_seen(scan_state).groupBy("chain", utc_day(F.col("first_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("new_blocks")
     )
-    span = per_day.groupBy("chain").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
+    begun = per_day.groupBy("chain").agg(F.min("day").alias("_begun"))
+    ledger = per_day.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     listed = chains.select("chain", "block_time_ms").where(F.col("block_time_ms") > 0)
-    grid = listed.join(span, "chain").select(
-        "chain", "block_time_ms", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("day")
+    grid = listed.join(begun, "chain", "left").join(ledger).where(F.col("_hi").isNotNull()).select(
+        "chain", "block_time_ms", F.explode(F.sequence(F.coalesce("_begun", "_lo"), F.col("_hi"))).alias("day")
     )
-    expected = F.floor(F.lit(86_400_000) / F.col("block_time_ms")).cast("long")
-    return (
-        grid.join(per_day, ["chain", "day"], "left")
-        .select(
-            "chain",
-            "day",
-            F.coalesce(F.col("new_blocks"), F.lit(0)).cast("long").alias("new_blocks"),
-            expected.alias("expected_blocks"),
-        )
-        .withColumn("coverage", F.col("new_blocks") / F.col("expected_blocks"))
+    new_blocks = F.coalesce(F.col("new_blocks"), F.lit(0)).cast("long")
+    expected = F.lit(86_400_000.0) / F.col("block_time_ms")
+    return grid.join(per_day, ["chain", "day"], "left").select(
+        "chain",
+        "day",
+        new_blocks.alias("new_blocks"),
+        expected.alias("expected_blocks"),
+        (new_blocks / expected).alias("coverage"),
     )

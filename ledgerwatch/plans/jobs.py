@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.sequence import rows_in_ranges
@@ -46,6 +47,13 @@ def run_ledger_compaction(spark: SparkSession, ledger: DataFrame, output_path: s
     _replace_partitions(duplicates.ledger_dedup_compaction(ledger), output_path, "chain")
 
 
+def _read_by_chain(spark: SparkSession, path: str) -> DataFrame:
+    """A table partitioned by chain, with chain names as text even where all of them look like numbers."""
+    found = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType()) if f.name == "chain" else f for f in found.fields]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def _current_version(spark: SparkSession, target_path: str, applied_path: str) -> str:
     """The folder holding the table's latest version: the newest one recorded, else ``target_path``."""
     try:
@@ -76,13 +84,13 @@ def _merge_versioned(
     except AnalysisException:  # first batch
         log = None
     if log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty():
-        return spark.read.parquet(current)
+        return _read_by_chain(spark, current)
     seq = 1 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
     new_version = fresh_location(spark, name)
-    merge(spark.read.parquet(current)).write.partitionBy("chain").parquet(new_version)
+    merge(_read_by_chain(spark, current)).write.partitionBy("chain").parquet(new_version)
     record = spark.createDataFrame([(batch_id, new_version, seq)], "batch_id string, version string, seq long")
     record.write.mode("append").parquet(applied_path)
-    return spark.read.parquet(new_version)
+    return _read_by_chain(spark, new_version)
 
 
 def run_ledger_merge(spark: SparkSession, target_path: str, batch: DataFrame, batch_id: str, applied_path: str) -> DataFrame:
@@ -131,7 +139,7 @@ def run_backfill(
     added = gaps.backfill_additions(ledger, upstream, plan)
     repaired = ledger.select("chain", "block_number", "ts_ms").unionByName(added)
     repaired.write.mode("overwrite").partitionBy("chain").parquet(ledger_path)
-    written = spark.read.parquet(ledger_path)
+    written = _read_by_chain(spark, ledger_path)
     counts = (
         rows_in_ranges(written, plan, ["chain"], "block_number", "backfill_from", "backfill_to")
         .groupBy("chain")

@@ -5,8 +5,8 @@ partition overwrite.  Overwrite leaves a partition alone when the new data has n
 so a clean run would never clear an old finding; every (check, chain) that ran therefore also
 writes one marker row (NULL level), and readers drop the markers.
 
-*History* is partitioned by ``check_name`` and the run's ``checked_at``; a rerun with the same
-``checked_at`` overwrites exactly its own partitions, so retrying a run never doubles it.
+*History* is partitioned by ``check_name`` and the run's ``checked_at``; what is recorded for a
+check at a time stays as it is, so a rerun neither doubles nor rewrites it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_text
+from ..streaming.sinks import exists
 from .schemas import FINDINGS_SCHEMA
 
 RUN_FORMAT = "yyyyMMdd'T'HHmmss.SSS'Z'"
@@ -50,9 +51,12 @@ def read_latest_findings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_findings_history(findings: DataFrame, path: str) -> None:
-    """Add a run's findings to the history; rerunning the same ``checked_at`` replaces, never doubles."""
+    """Add a run's findings to the history, except for checks already recorded at the same ``checked_at``."""
     cols = [f.name for f in FINDINGS_SCHEMA.fields]
     stamped = findings.select(*cols, utc_text(F.col("checked_at"), RUN_FORMAT).alias("run"))
+    if exists(findings.sparkSession, path):
+        recorded = findings.sparkSession.read.parquet(path).select("check_name", "run").distinct()
+        stamped = stamped.join(recorded, ["check_name", "run"], "left_anti").select(*cols, "run")
     _dynamic_overwrite(stamped, path, ["check_name", "run"])
 
 

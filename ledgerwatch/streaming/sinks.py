@@ -13,15 +13,11 @@ input.  The sinks here make such a replay harmless:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Above this many touched partitions the merge selects them with a join instead of a filter list.
-MAX_LISTED_PARTITIONS = 2000
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists at ``path``."""
@@ -56,19 +52,12 @@ def latest_per_key(batches: DataFrame, key: Sequence[str], values: Sequence[str]
 
 
 def touched_partitions(current: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
-    """Rows of the partitioned table ``current`` in the partitions listed by ``touched``.
+    """Rows of the partitioned table ``current`` in the partitions listed by ``touched``, which may be none.
 
-    Up to ``MAX_LISTED_PARTITIONS`` partitions are named as literals, so the scan reads only
-    their folders; more are selected with a semi-join.
+    The folders of one micro-batch are named as literals, so the scan reads those folders alone.
     """
-    values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return current.join(touched, list(partition_cols), "left_semi")
-    conditions = [
-        reduce(lambda a, b: a & b, [F.col(c) == F.lit(row[c]) for c in partition_cols]) for row in values
-    ]
-    # Literal conditions on partition columns prune the scan to the touched folders.
-    return current.where(reduce(lambda a, b: a | b, conditions))
+    folders = [F.struct(*[F.lit(row[c]).alias(c) for c in partition_cols]) for row in touched.collect()]
+    return current.where(F.struct(*partition_cols).isin(folders))
 
 
 def upsert_partitions(

@@ -206,3 +206,12 @@ def test_upsert_replay_changes_nothing(spark):
 def test_monitors_run_over_the_sample_tables(spark, tiny, name):
     df = getattr(streams, name)(spark, tiny)
     assert df.count() >= 0
+
+
+def test_upsert_goes_on_after_a_batch_that_leaves_nothing(spark, tmp_path):
+    target, stage = str(tmp_path / "target"), str(tmp_path / "stage")
+    for batch_id, rows in enumerate([[("001", 1)], [], [("001", 2), ("b", 3)]]):
+        batch = spark.createDataFrame(rows, "chain string, block_number long")
+        sinks.upsert_partitions(batch, target, stage, batch_id, ["chain"], lambda both: both.distinct())
+    stored = spark.read.schema("block_number long, chain string").parquet(target)
+    assert sorted((row.chain, row.block_number) for row in stored.collect()) == [("001", 1), ("001", 2), ("b", 3)]
