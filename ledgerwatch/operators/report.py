@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_text
@@ -117,3 +117,21 @@ def chain_overview(chains: DataFrame, scan_state: DataFrame, scan_log: DataFrame
         F.coalesce("processed", F.lit(0)).alias("processed"),
         F.coalesce("remaining", F.lit(0)).alias("remaining"),
     )
+
+
+def findings_trend(history: DataFrame) -> DataFrame:
+    """One row per run and ERROR finding in it, with the first and last run that hold the finding.
+
+    A finding is a (check_name, chain, block_number), whatever its message.  ``errors`` counts all
+    ERROR rows of the same check and chain in that run.
+    """
+    finding = ["check_name", "chain", "block_number"]
+    present = history.where(F.col("level") == "ERROR").groupBy("checked_ms", *finding).agg(F.count(F.lit(1)).alias("n"))
+    runs, same_chain = Window.partitionBy(*finding), Window.partitionBy("checked_ms", "check_name", "chain")
+    return present.select(
+        F.timestamp_millis("checked_ms").alias("checked_at"),
+        *finding,
+        F.sum("n").over(same_chain).alias("errors"),
+        F.timestamp_millis(F.min("checked_ms").over(runs)).alias("first_run"),
+        F.timestamp_millis(F.max("checked_ms").over(runs)).alias("last_run"),
+    )

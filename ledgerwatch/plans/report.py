@@ -68,3 +68,8 @@ def run_health_check(
     store.write_latest_findings(staged, ran, latest_path)
     store.append_findings_history(staged, history_path)
     return staged
+
+
+def findings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERROR findings of every recorded run, with the first and last run of each."""
+    return report.findings_trend(Tables(spark, data_dir).findings_history)

@@ -25,6 +25,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("chain", S), ("contract", S), ("token_id", S), ("block_number", L), ("state", I),
         ("metadata_uri", S), ("updated_ms", L),
     ),
+    "findings_history": _struct(
+        ("checked_ms", L), ("check_name", S), ("chain", S), ("level", S), ("block_number", L), ("message", S)
+    ),
     # Scheduler side.
     "jobs": _struct(
         ("job", S), ("kind", S), ("status", S), ("priority", I), ("datacenters", T.ArrayType(S)),

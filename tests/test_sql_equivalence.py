@@ -73,6 +73,7 @@ QUERIES = {
     "chain_ingest_rate_hourly": stats.chain_ingest_rate_hourly,
     "stalled_chains": stats.stalled_chains,
     "late_blocks": stats.late_blocks,
+    "findings_trend": report.findings_trend,
     "ingest_rate_anomalies": stats.ingest_rate_anomalies,
     "ingest_vs_block_rate_daily": stats.ingest_vs_block_rate_daily,
     "unlisted_chains": stats.unlisted_chains,
