@@ -2,8 +2,9 @@
 
 ``log_records`` holds one row per place a document is kept: ``snapshot`` is NULL for the live
 index, otherwise the snapshot holding that copy.  Manifests pair an index with a snapshot.
-Joins here are keyed by index name or by (index_name, doc_id), so the document-level work
-spreads by document while per-index summaries stay one row per index.
+Document-level joins are keyed by (index_name, doc_id), so they spread by document.  Tables with one
+row per index are stored before they are joined to documents, so that Spark knows their size and need
+not shuffle the documents of a large index to one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalise_level, require_pattern
 from ..functions.time import utc_day
+from ..session import stored
 
 RECORD_COLUMNS = ["index_name", "snapshot", "doc_id", "ts_ms", "level", "service", "message"]
 SUCCESS = "SUCCESS"
@@ -55,15 +57,19 @@ def restore_plan(log_records: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def _to_restore(log_records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(index_name, snapshot) of the listed indices that are not live yet, as a stored table."""
+    plan = restore_plan(log_records, manifest).where(F.col("action") == "restored")
+    return stored(plan.select("index_name", "snapshot"), "restore-plan")
+
+
 def restore_indices(log_records: DataFrame, manifest: DataFrame) -> DataFrame:
     """The live set after restoring every listed index that is not live yet from its snapshot.
 
     Restored documents get a NULL snapshot; already-live indices are not touched, so running the
     restore again on its own output adds nothing.  Output: the log record columns.
     """
-    todo = restore_plan(log_records, manifest).where(F.col("action") == "restored").select(
-        "index_name", F.col("snapshot").alias("_chosen")
-    )
+    todo = _to_restore(log_records, manifest).withColumnRenamed("snapshot", "_chosen")
     restored = (
         log_records.join(todo, "index_name")
         .where(F.col("snapshot") == F.col("_chosen"))
@@ -83,7 +89,7 @@ def restore_verification(log_records: DataFrame, manifest: DataFrame, restored:
 
     Output: index_name, snapshot, archived_docs, restored_docs, ok.
     """
-    todo = restore_plan(log_records, manifest).where(F.col("action") == "restored").select("index_name", "snapshot")
+    todo = _to_restore(log_records, manifest)
     archived = log_records.join(todo, ["index_name", "snapshot"], "left_semi").select("index_name", "doc_id").distinct()
     now_live = (
         live_records(restored).join(todo.select("index_name"), "index_name", "left_semi")
@@ -144,18 +150,17 @@ def retention_purge_candidates(log_records: DataFrame, catalog: DataFrame, keep_
     as_of = utc_day(log_records.select(F.max("ts_ms")).scalar())
     index_day = F.try_to_timestamp(F.right(F.col("index_name"), F.lit(10)), F.lit("yyyy-MM-dd")).cast("date")
     live = live_records(log_records)
-    candidates = (
-        live.groupBy("index_name").agg(F.count(F.lit(1)).alias("live_docs"))
-        .where(index_day < F.date_sub(as_of, keep_days))
-    )
+    old = live.groupBy("index_name").agg(F.count(F.lit(1)).alias("live_docs")).where(index_day < F.date_sub(as_of, keep_days))
+    candidates = stored(old, "old-indices")
     live_docs = live.join(candidates.select("index_name"), "index_name", "left_semi").select("index_name", "doc_id").distinct()
     live_sizes = live_docs.groupBy("index_name").agg(F.count(F.lit(1)).alias("_live_n"))
-    listing = (
+    listed = (
         catalog.where(F.col("state") == SUCCESS)
         .select("snapshot", F.explode("indices").alias("index_name"))
         .distinct()
         .join(candidates.select("index_name"), "index_name", "left_semi")
     )
+    listing = stored(listed, "listed-indices")
     held = (
         log_records.where(F.col("snapshot").isNotNull())
         .join(listing, ["index_name", "snapshot"], "left_semi")

@@ -1,7 +1,8 @@
 """Blocks the ledger stores more than once, and compaction of the ledger to one row per block.
 
 Counting is keyed by (chain, block_number), so it spreads evenly however large one chain is.
-The per-chain bounds (lowest logged block, highest failed block) are one row per chain.
+The per-chain bounds (lowest logged block, highest failed block) are one row per chain, and are stored
+so that Spark knows their size before it joins them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
+from ..session import stored
 
 KEY = ["chain", "block_number"]
 
@@ -25,7 +27,7 @@ def duplicates_check(scan_state: DataFrame, scan_log: DataFrame) -> DataFrame:
     The floor counts log rows of every type.  A chain without log rows has no floor and so
     reports no duplicates at all, whatever its ledger holds.  Output: chain, block_number, copies.
     """
-    floor = scan_log.groupBy("chain").agg(F.min("block_number").alias("_floor"))
+    floor = stored(scan_log.groupBy("chain").agg(F.min("block_number").alias("_floor")), "lowest-logged")
     return (
         block_copies(scan_state)
         .where(F.col("copies") >= 2)
@@ -40,7 +42,7 @@ def duplicates_before_last_failure(scan_state: DataFrame, scan_failures: DataFra
 
     Chains without failure rows give nothing.  Output: chain, block_number, copies.
     """
-    ceiling = scan_failures.groupBy("chain").agg(F.max("block_number").alias("_ceiling"))
+    ceiling = stored(scan_failures.groupBy("chain").agg(F.max("block_number").alias("_ceiling")), "highest-failed")
     return (
         block_copies(scan_state)
         .where(F.col("copies") >= 2)

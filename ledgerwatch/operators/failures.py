@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
-from .gaps import LOOKBACK_MS
+from .gaps import LOOKBACK_MS, newest_times
 
 FAILURE_TYPES = (2, 5, 14, 25)  # event codes of the log that mean a block failed
 KEY = ["chain", "block_number"]
@@ -34,10 +34,9 @@ def recent_failure_events(
 
     Chains whose ledger has no timed row give nothing.  All log columns.
     """
-    newest = scan_state.groupBy("chain").agg(F.max("ts_ms").alias("_newest"))
     return (
         failure_events(scan_log, types)
-        .join(newest, "chain")
+        .join(newest_times(scan_state), "chain")
         .where(F.col("ts_ms") > F.col("_newest") - F.lit(lookback_ms))
         .select(*scan_log.columns)
     )

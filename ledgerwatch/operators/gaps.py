@@ -7,9 +7,9 @@ checked against its last week of data.
 
 Scale notes.  Everything is keyed by (chain, block_number), which spreads evenly over the
 cluster even when one chain holds most rows; per-chain figures are algebraic aggregates
-(max/min) that Spark combines map-side before shuffling.  Per-chain tables (tips, cutoffs,
-one planned gap per chain) have one row per chain and are joined back with adaptive execution
-choosing a broadcast from their measured size.
+(max/min) that Spark combines map-side before shuffling.  Per-chain tables (cutoffs, lowest
+candidates, one planned gap per chain) are written to the shared work folder before they are joined
+to the ledger, so Spark knows how small they are and leaves the ledger's rows where they are.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sequence import next_greater, rows_in_ranges
+from ..session import stored
 
 LOOKBACK_MS = 604_800_000  # seven days
 TOLERANCE = 1000  # a gap further than this many blocks below the tip is an error
@@ -33,8 +34,14 @@ def chain_tips(scan_state: DataFrame) -> DataFrame:
     )
 
 
+def newest_times(scan_state: DataFrame) -> DataFrame:
+    """(chain, _newest): each ledger chain's newest storage time, as a stored table."""
+    timed = scan_state.where(F.col("chain").isNotNull() & F.col("ts_ms").isNotNull())
+    return stored(timed.groupBy("chain").agg(F.max("ts_ms").alias("_newest")), "newest-times")
+
+
 def _with_cutoff(scan_state: DataFrame, lookback_ms: int) -> DataFrame:
-    newest = scan_state.groupBy("chain").agg(F.max("ts_ms").alias("_newest"))
+    newest = newest_times(scan_state)
     return scan_state.join(newest, "chain").where(F.col("ts_ms") > F.col("_newest") - F.lit(lookback_ms))
 
 
@@ -63,31 +70,14 @@ def gap_starts(scan_state: DataFrame, lookback_ms: int | None = LOOKBACK_MS) ->
     whole ledger, so an old row still counts as present.  ``lookback_ms=None`` uses all rows.
     Output: chain, gap_block (distinct).
     """
-    # Every not-null condition the joins below imply is stated here, so the subtrees used twice
-    # (the candidates feed both the anti-join and its pruning bound) stay identical and Spark
-    # reuses their shuffles instead of reading the ledger again.
-    keyed = scan_state.where(F.col("chain").isNotNull() & F.col("block_number").isNotNull())
-    if lookback_ms is None:
-        recent = keyed
-    else:
-        # The window is anchored on every row of the chain, NULL block numbers included.
-        newest = (
-            scan_state.where(F.col("chain").isNotNull())
-            .groupBy("chain")
-            .agg(F.max("ts_ms").alias("_newest"))
-            .where(F.col("_newest").isNotNull())
-        )
-        recent = (
-            keyed.where(F.col("ts_ms").isNotNull())
-            .join(newest, "chain")
-            .where(F.col("ts_ms") > F.col("_newest") - F.lit(lookback_ms))
-        )
+    # The window is anchored on every row of the chain, NULL block numbers included.
+    recent = _stored_rows(scan_state if lookback_ms is None else _with_cutoff(scan_state, lookback_ms))
     candidates = recent.select("chain", (F.col("block_number") + 1).alias("gap_block")).distinct()
     # Only stored blocks above the lowest candidate can hide one, so prune the lookup side
     # before anything is shuffled: at scale the ledger's history is far larger than its last
     # week.  The rows are filtered first and never deduplicated (an anti-join needs no unique
     # keys), so the history is read but only the pruned range crosses the network.
-    floor = candidates.groupBy("chain").agg(F.min("gap_block").alias("_floor"))
+    floor = stored(recent.groupBy("chain").agg((F.min("block_number") + 1).alias("_floor")), "lowest-candidates")
     lookup = (
         _stored_rows(scan_state)
         .join(floor, "chain")
@@ -125,9 +115,9 @@ def gaps_check(
     no stored block, INFO otherwise.  Ledger rows with NULL block_number are ignored, and ledger
     chains missing from ``chains`` are not reported.  Output: chain, gap_block, tip, level.
     """
-    stored = scan_state.where(F.col("block_number").isNotNull())
-    tips = stored.groupBy("chain").agg(F.max("block_number").alias("tip"))
-    firsts = gap_starts(stored, lookback_ms).groupBy("chain").agg(F.min("gap_block").alias("gap_block"))
+    numbered = scan_state.where(F.col("block_number").isNotNull())
+    tips = numbered.groupBy("chain").agg(F.max("block_number").alias("tip"))
+    firsts = gap_starts(numbered, lookback_ms).groupBy("chain").agg(F.min("gap_block").alias("gap_block"))
     listed = chains.select("chain").distinct()
     out = listed.join(tips, "chain", "left").join(firsts, "chain", "left")
     return out.select("chain", "gap_block", "tip", gap_level(F.col("gap_block"), F.col("tip"), tolerance).alias("level"))
@@ -136,9 +126,10 @@ def gaps_check(
 def _smallest_stored_above(probes: DataFrame, scan_state: DataFrame, start_col: str, out_col: str) -> DataFrame:
     """For a handful of probes per chain: the smallest stored block above ``start_col``.
 
-    The probe table is joined to the ledger (broadcast when small) and the ledger is reduced by a
-    partial ``min`` before any shuffle, so the full ledger is scanned once and never sorted.
+    The probes are stored and joined to the ledger, which is reduced by a partial ``min`` before
+    any shuffle, so the full ledger is scanned once and never sorted.
     """
+    probes = stored(probes, "probes")
     above = (
         scan_state.where(F.col("block_number").isNotNull())
         .select("chain", "block_number")
@@ -187,8 +178,8 @@ def backfill_plan_all(scan_state: DataFrame, lookback_ms: int = LOOKBACK_MS) ->
 
     Output: chain, backfill_from, backfill_to.
     """
-    starts = gap_starts(scan_state, lookback_ms)
-    floor = starts.groupBy("chain").agg(F.min("gap_block").alias("_floor"))
+    starts = stored(gap_starts(scan_state, lookback_ms), "gap-starts")
+    floor = stored(starts.groupBy("chain").agg(F.min("gap_block").alias("_floor")), "lowest-gaps")
     # The next stored block above an absent block always starts a run, and only blocks above
     # the lowest gap can be an answer: prune the lookup side to that range first.
     targets = (
@@ -220,8 +211,8 @@ def backfill_additions(scan_state: DataFrame, upstream: DataFrame, plan: DataFra
         .groupBy("chain", "block_number")
         .agg(F.min("ts_ms").alias("ts_ms"))
     )
-    stored = rows_in_ranges(_stored_rows(scan_state), ranges, ["chain"], "block_number", "backfill_from", "backfill_to")
-    return offered.join(stored.select("chain", "block_number"), ["chain", "block_number"], "left_anti")
+    present = rows_in_ranges(_stored_rows(scan_state), ranges, ["chain"], "block_number", "backfill_from", "backfill_to")
+    return offered.join(present.select("chain", "block_number"), ["chain", "block_number"], "left_anti")
 
 
 def apply_backfill(scan_state: DataFrame, upstream: DataFrame, plan: DataFrame) -> DataFrame:
@@ -245,7 +236,7 @@ def backfill_run(
 
     Output: chain, block_number, ts_ms.
     """
-    plan = backfill_plan(chains, scan_state, lookback_ms, tolerance)
+    plan = stored(backfill_plan(chains, scan_state, lookback_ms, tolerance), "backfill-plan")
     return apply_backfill(scan_state, upstream, plan)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import archive, fs_snapshots
-from ..session import fresh_location
+from ..session import fresh_location, read_or_empty
 from ..sources import catalog, manifest
 from ..sources.schemas import CLEANUP_PLAN_SCHEMA, MANIFEST_SCHEMA
 from ..sources.tables import Tables
@@ -122,17 +122,15 @@ def fs_snapshot_cleanup_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cleanup(spark: SparkSession, data_dir: str, plan_path: str, journal_path: str, output_path: str) -> DataFrame:
     """Apply a cleanup plan file: journal each planned deletion once, write the remaining inventory.
 
-    Deletions already in the journal (from a stopped earlier run) are not recorded again, so a
+    Planned snapshots that the inventory does not list are already gone and are not recorded.  Deletions already in the journal (from a stopped earlier run) are not recorded again, so a
     rerun after a stop resumes where it left off.  Returns the deletions recorded by this run.
     """
     inventory = Tables(spark, data_dir).fs_snapshots
     plan = manifest.read_manifest(spark, plan_path, CLEANUP_PLAN_SCHEMA).distinct()
-    try:
-        done = spark.read.parquet(journal_path).select("host", "snapshot")
-    except Exception:  # no journal yet: nothing was deleted before
-        done = plan.limit(0)
+    done = read_or_empty(spark, journal_path, "host string, snapshot string")
     staged_path = fresh_location(spark, "cleanup-journal")
-    todo = plan.join(done, ["host", "snapshot"], "left_anti").withColumn("deleted_at", F.current_timestamp())
+    present = plan.join(inventory, ["host", "snapshot"], "left_semi")
+    todo = present.join(done, ["host", "snapshot"], "left_anti").withColumn("deleted_at", F.current_timestamp())
     todo.write.parquet(staged_path)
     recorded = spark.read.parquet(staged_path)
     recorded.write.mode("append").parquet(journal_path)

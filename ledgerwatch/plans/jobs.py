@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.sequence import rows_in_ranges
 from ..operators import duplicates, gaps, nft, staging
-from ..session import fresh_location
+from ..session import fresh_location, read_or_empty
 from ..sources.tables import Tables
 from ..streaming.sinks import committed
 
@@ -183,11 +183,11 @@ def repair_until_clean(
     added_path, repaired_path = f"{run_path}/added", f"{run_path}/repaired"
     plans_path = f"{run_path}/plans"
 
+    def repaired() -> DataFrame:
+        return read_or_empty(spark, repaired_path, "chain string, round int")
+
     def finished_rounds() -> int:
-        try:
-            return int(spark.read.parquet(repaired_path).agg(F.max("round")).first()[0] or 0)
-        except Exception:  # no round finished yet
-            return 0
+        return repaired().agg(F.max("round")).first()[0] or 0
 
     def ledger_so_far(upto: int) -> DataFrame:
         if upto == 0:
@@ -213,14 +213,12 @@ def repair_until_clean(
         plan = spark.read.parquet(plan_path)
         rows = gaps.backfill_additions(current, fetch_upstream(plan), plan)
         rows.write.mode("overwrite").parquet(f"{added_path}/round={round_no}")
-        if spark.read.parquet(f"{added_path}/round={round_no}").isEmpty():
+        gained = spark.read.parquet(f"{added_path}/round={round_no}").select("chain").distinct()
+        if gained.isEmpty():
             break
-        plan.select("chain").write.mode("overwrite").parquet(f"{repaired_path}/round={round_no}")
+        gained.write.mode("overwrite").parquet(f"{repaired_path}/round={round_no}")
     final = gaps.gaps_check(chains, ledger_so_far(finished_rounds()), lookback_ms, tolerance)
-    try:
-        counts = spark.read.parquet(repaired_path).groupBy("chain").agg(F.count(F.lit(1)).alias("rounds"))
-    except Exception:  # the ledger needed no repair
-        counts = spark.createDataFrame([], "chain string, rounds long")
+    counts = repaired().groupBy("chain").agg(F.count(F.lit(1)).alias("rounds"))
     return final.join(counts, "chain", "left").select(
         "chain", F.coalesce("rounds", F.lit(0)).cast("int").alias("rounds"), "gap_block", "tip", "level"
     )

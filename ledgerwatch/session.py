@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 # Settings every job relies on: UTC rendering, adaptive execution (runtime broadcast choice,
 # partition coalescing, skew-join splitting) and Arrow for the few pandas steps.
@@ -58,3 +59,25 @@ def work_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared work root for one run's output."""
     return f"{work_root(spark)}/ledgerwatch/{name}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to a new folder under the shared work root and read it back.
+
+    Spark guesses the size of an aggregate from the table beneath it, so it would shuffle a large
+    table to join it with its own per-key figures.  The size of a written table is known when the
+    next query is planned: a small one is broadcast, and one above the limit is not.
+    """
+    path = fresh_location(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -157,3 +157,28 @@ def test_catalog_job_quarantines_invalid_pages(spark, sf001):
     written = spark.read.parquet(f"{run}/catalog")
     assert written.count() == archive.load_snapshot_catalog(spark, sf001).count()
     assert written.join(quarantined.select("page_id"), "page_id", "left_semi").isEmpty()
+
+
+def test_cleanup_records_only_snapshots_that_were_there(spark, sf001):
+    base = _scratch()
+    plan_path, journal = os.path.join(base, "plan"), os.path.join(base, "journal")
+    first = spark.read.parquet(os.path.join(sf001, "fs_snapshots.parquet")).where("host is not null").first()
+    os.mkdir(plan_path)
+    with open(os.path.join(plan_path, "part-0.csv"), "w") as plan:
+        plan.write(f"{first.host},{first.snapshot}\n{first.host},long-gone@1\n")
+    recorded = archive.run_cleanup(spark, sf001, plan_path, journal, os.path.join(base, "out")).collect()
+    assert [(r.host, r.snapshot) for r in recorded] == [(first.host, first.snapshot)]
+
+
+def test_a_chain_that_gains_nothing_counts_no_repair_round(spark):
+    day = 86_400_000
+    rows = [(chain, block, day) for chain in ("a", "b") for block in (1, 2, 5000)]
+    ledger = spark.createDataFrame(rows, "chain string, block_number long, ts_ms long")
+    chains = ledger.select("chain").distinct()
+
+    def upstream(plan):  # holds the blocks of chain a alone
+        blocks = plan.where("chain = 'a'").select("chain", F.explode(F.sequence("backfill_from", F.col("backfill_to") - 1)).alias("block_number"))
+        return blocks.withColumn("ts_ms", F.lit(day))
+
+    found = {r.chain: (r.rounds, r.level) for r in jobs.repair_until_clean(spark, chains, ledger, upstream).collect()}
+    assert found == {"a": (1, "INFO"), "b": (0, "ERROR")}
