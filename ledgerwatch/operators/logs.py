@@ -132,17 +132,28 @@ _HEX = "0x[0-9a-fA-F]+|\\b[0-9a-fA-F]{16,}\\b"
 _QUOTED = "\"[^\"]*\"|'[^']*'"
 
 
-def log_template_clusters(task_logs: DataFrame, allocs: DataFrame) -> DataFrame:
+def _variable_words(signatures: DataFrame, min_values: int) -> DataFrame:
+    """(signature, places): the words that differ among ``min_values`` or more otherwise equal signatures."""
+    words = F.transform(F.split("signature", " "), lambda word, place: F.xxhash64(place, word))
+    whole = F.aggregate(words, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    each = signatures.select("signature", whole.alias("whole"), F.posexplode(words).alias("place", "word"))
+    each = each.select("signature", "place", F.col("whole").bitwiseXOR(F.col("word")).alias("rest"))
+    variable = each.groupBy("place", "rest").count().where(F.col("count") >= min_values)
+    return each.join(variable, ["place", "rest"], "left_semi").groupBy("signature").agg(F.collect_set("place").alias("places"))
+
+
+def log_template_clusters(task_logs: DataFrame, allocs: DataFrame, min_values: int = 5) -> DataFrame:
     """Group log lines of all jobs into message clusters for triage.
 
-    A line's signature is its template (colour codes removed, digits masked) with identifiers,
-    hex values and quoted strings also masked; lines with one signature form a cluster.
+    A line's signature is the line without colour codes and with identifiers, hex values, quoted
+    strings and digits masked.  Which other words vary is learned from the lines: a word that takes
+    ``min_values`` or more values while the rest of the signature stays the same becomes ``<*>``, as
+    long as over half of the words stay.  Lines with one signature form a cluster.
     Output: cluster_id, signature, lines, stderr_lines, jobs, allocations, example.
     """
-    sig = log_template(F.col("line"))
-    sig = F.regexp_replace(sig, _UUID, "<id>")
+    sig = F.regexp_replace("line", _UUID, "<id>")
     sig = F.regexp_replace(sig, _HEX, "<hex>")
-    sig = F.regexp_replace(sig, _QUOTED, "<str>")
+    sig = F.regexp_replace(log_template(sig), _QUOTED, "<str>")
     sig = F.regexp_replace(sig, "(<n>[.:,/-]?)+<n>", "<n>")
     lines = task_logs.select("alloc_id", "stream", "line", sig.alias("signature")).where(F.col("signature") != "")
     per_alloc = lines.groupBy("signature", "alloc_id").agg(
@@ -150,7 +161,15 @@ def log_template_clusters(task_logs: DataFrame, allocs: DataFrame) -> DataFrame:
         F.count(F.when(F.col("stream") == "stderr", 1)).alias("_e"),
         F.min("line").alias("_example"),
     )
-    per_alloc = per_alloc.join(allocs.select("alloc_id", "job"), "alloc_id", "left")
+    words = F.split("signature", " ")
+    learned = F.array_join(F.transform(words, lambda word, place: F.when(F.array_contains("places", place), "<*>").otherwise(word)), " ")
+    per_alloc = (
+        per_alloc.join(_variable_words(per_alloc.select("signature").distinct(), min_values), "signature", "left")
+        .withColumn("signature", F.when(2 * F.size("places") < F.size(words), learned).otherwise(F.col("signature")))
+        .groupBy("signature", "alloc_id")
+        .agg(F.sum("_n").alias("_n"), F.sum("_e").alias("_e"), F.min("_example").alias("_example"))
+        .join(allocs.select("alloc_id", "job"), "alloc_id", "left")
+    )
     clusters = per_alloc.groupBy("signature").agg(
         F.sum("_n").cast("long").alias("lines"),
         F.sum("_e").cast("long").alias("stderr_lines"),
