@@ -1,9 +1,14 @@
 """Main text of web pages, by a vote of each host's pages on where its articles stand.
 
-Each page's containers (article, div, section and the like) are scored by the plain text in them, and the
-page votes for the path of its best one: the tags from the root, with their classes, numbers in class
-names made alike.  The votes are counted for each host in Spark.  Every page is then read again and gives
-the text under its host's winning path.  A page without that path gives its own best container.
+Each page's containers (article, div, section and the like) are scored by the plain text in them.  The page
+votes for the path of the one that holds the whole article around its densest text: the tags from the root,
+with their classes, numbers in class names made alike.  The votes are counted for each host in Spark.  Every
+page is then read again and gives the whole article around its host's winning path.  A page without that path
+gives its own best container.
+
+The whole article is the enclosing article or main element.  A page without one has it in the smallest
+container that also holds the title and all paragraphs standing directly in the containers around.  Where such
+a page splits an article over several containers and only one has the title, the others are not told from adverts.
 
 Text in menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments is
 left out wherever it stands, told by tag or by class, id or role.  A header inside an article belongs to it.
@@ -37,7 +42,8 @@ _LEFT_OUT_NAMES = re.compile(
     r"side-?bar|menus?|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|sharing|social|related|recommended|widget|pagination|pager|login|search|complementary|contentinfo|alert)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-#: A container is a page's best one if it holds this share of the page's text and none inside it does.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A page's densest container holds this share of the page's text, and none inside it does.
 MAIN_SHARE = 0.7
 
 
@@ -60,10 +66,13 @@ def _opened(tag: str, attributes: str, parent: _Open) -> _Open:
     return _Open(tag, path, out, parent.in_article or tag in ("article", "main"))
 
 
-def text_blocks(html: str | None) -> list[tuple[str, str]]:
-    """(path of the container, text) for each block of a page that is not left out, in page order."""
+def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
+    """(path of the container, text, tag) for each block of a page that is not left out, in page order.
+
+    The tag is that of the paragraph, heading or the like; text standing loose in its container has none.
+    """
     html = html or ""
-    blocks, pieces, end = [], [], 0
+    blocks, pieces, end, block_tag = [], [], 0, ""
     root = _Open("", "", False, False)
     stack = [root]
 
@@ -71,7 +80,7 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text and not stack[-1].out:
-                blocks.append((stack[-1].path, text))
+                blocks.append((stack[-1].path, text, block_tag))
             pieces.clear()
 
     while True:
@@ -94,6 +103,7 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
                 end = closing.end() if closing else len(html)
         elif tag in _BLOCKS:
             close_block()
+            block_tag = "" if mark[1] or tag in _CONTAINERS else tag
             if mark[1]:
                 for k in range(len(stack) - 1, 0, -1):
                     if stack[k].tag == tag:
@@ -105,25 +115,58 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
                 stack.append(_opened(tag, mark[3], stack[-1]))
 
 
-def best_path(blocks: list[tuple[str, str]]) -> str | None:
-    """The innermost container that holds most of a page's text; None for a page without text."""
+def _around(path: str) -> list[str]:
+    """A path and those of the containers around it, from the outermost on."""
+    parts = path.split("/")
+    return ["/".join(parts[:k]) for k in range(2, len(parts) + 1)]
+
+
+def _under(at: str, path: str) -> bool:
+    return at == path or at.startswith(path + "/")
+
+
+def whole_article(blocks: list[tuple[str, str, str]], path: str) -> str:
+    """The container around a path, or the path itself, that holds the whole article."""
+    around = _around(path)
+    headings = [(tag, at) for at, _, tag in blocks if tag in _HEADINGS]
+    article, main = (next((outer for outer in around if outer.rpartition("/")[2].split(".")[0] == tag), None) for tag in ("article", "main"))
+    if article and main and _under(article, main):
+        # A title may stand before its article.
+        titled = [at for _, at in headings if _under(at, main)]
+        return main if titled and not any(_under(at, article) for at in titled) else article
+    if article or main:
+        return article or main
+    titles = [at for tag, at in headings if tag == min(headings)[0]]
+    for k, outer in enumerate(around):
+        if any(at == outer and tag for at, _, tag in blocks):
+            around = around[: k + 1]
+            break
+    for outer in reversed(around):
+        if any(_under(at, outer) for at in titles) if titles else all(_under(at, outer) for at, _, _ in blocks):
+            return outer
+    return around[0]
+
+
+def best_path(blocks: list[tuple[str, str, str]]) -> str | None:
+    """The container of the whole article around a page's densest text; None for a page without containers."""
     held: dict[str, int] = defaultdict(int)
-    for path, text in blocks:
+    for path, text, _ in blocks:
         while path:
             held[path] += len(text)
             path = path.rpartition("/")[0]
-    total = sum(len(text) for _, text in blocks)
+    total = sum(len(text) for _, text, _ in blocks)
     large = [path for path, n in held.items() if n >= MAIN_SHARE * total]
-    return max(large, key=lambda path: (path.count("/"), path), default=None)
+    densest = max(large, key=lambda path: (path.count("/"), path), default=None)
+    return densest and whole_article(blocks, densest)
 
 
-def text_under(blocks: list[tuple[str, str]], path: str | None) -> str:
-    """The blocks under a path, or under the page's own best one if it has no such path."""
-    chosen = [text for at, text in blocks if path and (at == path or at.startswith(path + "/"))]
-    if not chosen:
+def text_under(blocks: list[tuple[str, str, str]], path: str | None) -> str:
+    """The whole article around a path, or the page's own best container if it has no such path."""
+    if path and any(_under(at, path) for at, _, _ in blocks):
+        path = whole_article(blocks, path)
+    else:
         path = best_path(blocks) or ""
-        chosen = [text for at, text in blocks if at == path or at.startswith(path + "/")]
-    return "\n".join(chosen)
+    return "\n".join(text for at, text, _ in blocks if _under(at, path))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -81,3 +81,17 @@ def test_hosts_agree_on_where_articles_stand(spark):
     found = {row.id: row.text for row in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[9] == "Title & more\nshort\ntwo lines" and found[10] == "" and found[11] == "only this"
     assert found[0] == "Title & more\n" + ("long text " * 20).strip() + "\ntwo lines"
+
+
+def test_articles_are_whole():
+    def text(html: str) -> str:
+        return main_text.text_under(blocks := main_text.text_blocks(html), main_text.best_path(blocks))
+
+    body, items = "long text " * 30, "<ul>" + "<li>one of many items</li>" * 20 + "</ul>"
+    plain = body.strip()
+    assert text(f"<body><div>Unmarked</div><article><header><h1>Title</h1></header><div class=body><p>{body}</div></article>") == f"Title\n{plain}"
+    assert text(f"<body><div>Unmarked</div><main><h1>Title</h1><article><p>{body}</article></main>") == f"Title\n{plain}"
+    assert text(f"<body><div>Unmarked</div><div class=post><div class=top><h1>Title</h1></div><div class=body><h2>Part</h2><p>{body}</div></div>") == f"Title\nPart\n{plain}"
+    for tag in ("article", "div"):
+        found = text(f"<body><div>Unmarked</div><{tag} class=post><h1>Title</h1><p>Before</p>{items}<p>After</p></{tag}>").split("\n")
+        assert (found[:2], len(found), found[-1]) == (["Title", "Before"], 23, "After")
