@@ -12,6 +12,8 @@ a page splits an article over several containers and only one has the title, the
 
 Text in menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments is
 left out wherever it stands, told by tag or by class, id or role.  A header inside an article belongs to it.
+Names leave out neither a page's articles nor what encloses its main element or its first article.  On pages
+without these they do not leave out a container with most of the page's text.
 
 Character references are decoded, white space inside a block becomes one space, and blocks are joined in
 page order by one line feed.  A null or empty page has an empty text.  Pages without a url vote together.
@@ -20,7 +22,7 @@ page order by one line feed.  A null or empty page has an empty text.  Pages wit
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -37,9 +39,12 @@ _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote a
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style title textarea noscript template iframe svg math object select button head".split())
 _LEFT_OUT = frozenset("nav aside footer form menu dialog".split())
+#: Whole class names, ids and roles, with the words that often stand before and after them.
 _LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|subscription|comments?|replies|disqus|respond|"
-    r"side-?bar|menus?|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|sharing|social|related|recommended|widget|pagination|pager|login|search|complementary|contentinfo|alert)(?:$|[\s_-])",
+    r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|post|entry|article|user|reader|cookie|social|privacy)[_-])*"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|subscription|comments?|replies|disqus|respond|"
+    r"side-?bar|menus?|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|sharing|social|related|recommended|widget|pagination|pager|login|search|complementary|contentinfo|alert)"
+    r"(?:[_-](?:[0-9]+|areas?|banner|bar|body|box|buttons?|container|content|form|icons?|inner|items?|links?|list|menu|notice|posts?|articles?|section|thread|title|widgets?|wrap|wrapper))*(?:$|\s)",
     re.IGNORECASE,
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -50,20 +55,23 @@ MAIN_SHARE = 0.7
 class _Open:
     """An element that is open while a page is read."""
 
-    __slots__ = ("tag", "path", "out", "in_article")
+    __slots__ = ("tag", "path", "out", "in_article", "named")
 
-    def __init__(self, tag: str, path: str, out: bool, in_article: bool):
+    def __init__(self, tag: str, path: str, out: bool, in_article: bool, named: frozenset[tuple[str, ...]]):
         self.tag, self.path, self.out, self.in_article = tag, path, out, in_article
+        self.named = named  # the elements around, and this one, whose names speak for leaving them out
 
 
 def _opened(tag: str, attributes: str, parent: _Open) -> _Open:
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if "=" in attributes else {}
     out = parent.out or tag in _LEFT_OUT or tag == "header" and not parent.in_article
-    out = out or tag not in ("html", "body") and any(_LEFT_OUT_NAMES.search(value) for value in found.values())
-    path = parent.path
+    article = tag == "main" or tag == "article" and not parent.in_article
+    path, named = parent.path, parent.named
     if tag in _CONTAINERS:
         path += "/" + ".".join([tag, *sorted(_NUMBER.sub("#", found.get("class", "")).lower().split())])
-    return _Open(tag, path, out, parent.in_article or tag in ("article", "main"))
+    if tag not in ("html", "body") and not article and any(_LEFT_OUT_NAMES.search(value) for value in found.values()):
+        named |= {(path, tag, *(_NUMBER.sub("#", value) for value in found.values()))}
+    return _Open(tag, path, out, parent.in_article or tag in ("article", "main"), named)
 
 
 def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
@@ -73,14 +81,14 @@ def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
     """
     html = html or ""
     blocks, pieces, end, block_tag = [], [], 0, ""
-    root = _Open("", "", False, False)
-    stack = [root]
+    root = _Open("", "", False, False, frozenset())
+    stack, has_article, kept_names = [root], False, set()
 
     def close_block() -> None:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text and not stack[-1].out:
-                blocks.append((stack[-1].path, text, block_tag))
+                blocks.append((stack[-1].path, text, block_tag, stack[-1].named))
             pieces.clear()
 
     while True:
@@ -88,7 +96,13 @@ def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
         if mark is None:
             pieces.append(html[end:])
             close_block()
-            return blocks
+            if not has_article:
+                held = Counter()
+                for _, text, _, named in blocks:
+                    held.update(dict.fromkeys(named, len(text)))
+                total = sum(len(text) for _, text, _, _ in blocks)
+                kept_names = {name for name, n in held.items() if n >= MAIN_SHARE * total}
+            return [(path, text, tag) for path, text, tag, named in blocks if named <= kept_names]
         if mark.start() > end:
             pieces.append(html[end : mark.start()])
         end = mark.end()
@@ -111,8 +125,11 @@ def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
                         break
             elif tag in _CONTAINERS:
                 stack.append(_opened(tag, mark[3], stack[-1]))
-            elif _LEFT_OUT_NAMES.search(mark[3]) and _opened(tag, mark[3], stack[-1]).out:
-                stack.append(_opened(tag, mark[3], stack[-1]))
+                if not stack[-1].out and (tag == "main" or tag == "article" and not has_article):
+                    has_article = True
+                    kept_names |= stack[-1].named
+            elif "=" in mark[3] and (element := _opened(tag, mark[3], stack[-1])).named != stack[-1].named:
+                stack.append(element)
 
 
 def _around(path: str) -> list[str]:

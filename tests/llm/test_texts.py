@@ -83,15 +83,25 @@ def test_hosts_agree_on_where_articles_stand(spark):
     assert found[0] == "Title & more\n" + ("long text " * 20).strip() + "\ntwo lines"
 
 
-def test_articles_are_whole():
-    def text(html: str) -> str:
-        return main_text.text_under(blocks := main_text.text_blocks(html), main_text.best_path(blocks))
+def article(html: str) -> str:
+    return main_text.text_under(blocks := main_text.text_blocks(html), main_text.best_path(blocks))
+
 
+def test_articles_are_whole():
     body, items = "long text " * 30, "<ul>" + "<li>one of many items</li>" * 20 + "</ul>"
     plain = body.strip()
-    assert text(f"<body><div>Unmarked</div><article><header><h1>Title</h1></header><div class=body><p>{body}</div></article>") == f"Title\n{plain}"
-    assert text(f"<body><div>Unmarked</div><main><h1>Title</h1><article><p>{body}</article></main>") == f"Title\n{plain}"
-    assert text(f"<body><div>Unmarked</div><div class=post><div class=top><h1>Title</h1></div><div class=body><h2>Part</h2><p>{body}</div></div>") == f"Title\nPart\n{plain}"
+    assert article(f"<body><div>Unmarked</div><article><header><h1>Title</h1></header><div class=body><p>{body}</div></article>") == f"Title\n{plain}"
+    assert article(f"<body><div>Unmarked</div><main><h1>Title</h1><article><p>{body}</article></main>") == f"Title\n{plain}"
+    assert article(f"<body><div>Unmarked</div><div class=post><div class=top><h1>Title</h1></div><div class=body><h2>Part</h2><p>{body}</div></div>") == f"Title\nPart\n{plain}"
     for tag in ("article", "div"):
-        found = text(f"<body><div>Unmarked</div><{tag} class=post><h1>Title</h1><p>Before</p>{items}<p>After</p></{tag}>").split("\n")
+        found = article(f"<body><div>Unmarked</div><{tag} class=post><h1>Title</h1><p>Before</p>{items}<p>After</p></{tag}>").split("\n")
         assert (found[:2], len(found), found[-1]) == (["Title", "Before"], 23, "After")
+
+
+def test_names_do_not_leave_out_articles():
+    text = ("long text " * 30).strip()
+    around = "<div class=site-footer>Imprint</div><div id=comments><article class=comment><p>me too</article></div>"
+    for opening in ('<div class="content with-sidebar"><article>', '<article class="post category-search">', "<div class=search><main class=modal>", "<div id=widget-1><article class=promo>"):
+        assert article(f"<body>{opening}<p>{text}</p></article></main></div>{around}") == text
+    assert article(f"<body><div class=modal><p>{text}</p></div><div class=comments>me too</div>") == text
+    assert article(f"<body><article><p>{text}</p><div class=share-buttons>Send</div><article class=comment>me too</article></article>") == text
