@@ -6,7 +6,8 @@ numbers are reported whenever their check passes.  Bank accounts, national phone
 numbers are reported from a score of 0.5 on, and only where no other span lies.
 
 Matches of a kind are the leftmost ones that do not overlap; a match that fails its check is dropped and
-its text is not tried again.  Null and empty texts have no spans.  Offsets count code points.
+its text is not tried again.  Bank accounts are the exception: capitals and numbers that follow one look like
+more of it, so its country tells where it ends, and the text after each start is tried again.  Null and empty texts have no spans.  Offsets count code points.
 """
 
 from __future__ import annotations
@@ -73,6 +74,45 @@ _FURTHER = (
 KINDS = BASE_KINDS + tuple(kind.name for kind in _FURTHER)
 
 
+#: Countries by the length of their account numbers, from the registry of international bank account numbers.
+_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNT_CHARS = {country: n for n, countries in _COUNTRIES.items() for country in countries.split()}
+_GROUP_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
+
+
+def _accounts(kind: Kind, text: str) -> Iterator[tuple[int, int]]:
+    """Tries the ends of groups, the last one first.  Countries that are not in the registry may have any length."""
+    at = 0
+    while match := kind.pattern.search(text, at):
+        start = match.start()
+        at = start + 1
+        for end in [m.start() for m in _GROUP_END.finditer(text, start + 15, match.end())][::-1]:
+            account = text[start:end].replace(" ", "")
+            if len(account) == _ACCOUNT_CHARS.get(account[:2], max(15, len(account))) and kind.check(account):
+                yield start, end
+                at = end
+                break
+
+
 def _mails(text: str) -> Iterator[tuple[int, int]]:
     """Looks left and right from each @, so that long words without one cost nothing."""
     free, at = 0, text.find("@")
@@ -100,9 +140,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
         for kind in _BASE:
             found += [(kind.name, m.start(), m.end(), _scored(text, m.start(), kind.score, kind.context)) for m in kind.pattern.finditer(text) if kind.check(m[0])]
         for kind in _FURTHER:
-            for match in kind.pattern.finditer(text):
-                start, end = match.span()
-                if kind.check(match[0]) and not any(a < end and start < b for _, a, b, _ in found):
+            for start, end in _accounts(kind, text) if kind.name == "iban" else [m.span() for m in kind.pattern.finditer(text) if kind.check(m[0])]:
+                if not any(a < end and start < b for _, a, b, _ in found):
                     score = _scored(text, start, kind.score, kind.context)
                     if score >= MIN_SCORE:
                         found.append((kind.name, start, end, score))

@@ -74,6 +74,15 @@ def test_checksums_and_context(odd_docs):
     assert personal_data.personal_data(odd_docs).count() == 11
 
 
+def test_accounts_end_where_their_country_says():
+    # Sample numbers of no real account; only their checksums are valid.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"
+    for text in (f"{german} BIC COBADEFFXXX", f"{german} EUR 250", f"AB12 {german} {british} {norwegian} NOK", f"{german} 4711", f"pay {german} Bank"):
+        found = [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"]
+        assert found == [account for account in (german, british, norwegian) if account in text]
+    assert personal_data.find_spans("DE89 3704 0044 0532 0130 01 BIC COBADEFFXXX") == []
+
+
 def test_hosts_agree_on_where_articles_stand(spark):
     page = '<html><body><header>Site</header><div class="x1">{side}</div><div class="post-{k}"><h1>Title &amp; more</h1><p>{text}<p>two<br>lines</div><div id="comments">me too</div><footer>end</footer>'
     rows = [(k, "http://a.example/1", page.format(k=k, side="aside", text="long text " * 20)) for k in range(5)]
