@@ -10,6 +10,7 @@ A null text counts as empty.  Repeated rows are judged alike, and null ids are r
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -29,7 +30,10 @@ _SPACES = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
 _SYMBOLS = np.isin(_BYTES, list(b"#*$%&|<>"))
 _CAPITALS = (_BYTES >= 65) & (_BYTES <= 90)
 _SMALL = (_BYTES >= 97) & (_BYTES <= 122)
+_FURTHER_STARTS = _BYTES >= 192  # bytes that begin a code point beyond ASCII
 _STARTS = (_BYTES < 128) | (_BYTES >= 192)  # bytes that begin a code point
+#: Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, and Chinese and Japanese with their marks.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u312f\u3190-\u9fff\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff]+")
 
 
 class MeasuredText:
@@ -55,15 +59,24 @@ class MeasuredText:
         """Code points in words."""
         return int(self.counts[_STARTS & ~_SPACES].sum())
 
+    @cached_property
+    def spaced_chars(self) -> int:
+        """Code points in words, without those of scripts that put no spaces between words."""
+        return self.word_chars - sum(len(run[0]) for run in _UNSPACED.finditer(self.data.decode()))
+
     @cached_property
     def n_symbols(self) -> int:
         return int(self.counts[_SYMBOLS].sum())
 
     @cached_property
-    def capitals(self) -> tuple[int, int]:
-        """ASCII capitals, and all ASCII letters."""
-        capitals = int(self.counts[_CAPITALS].sum())
-        return capitals, capitals + int(self.counts[_SMALL].sum())
+    def shouts(self) -> bool:
+        """Whether more than 60% of the letters, of all scripts, are capitals."""
+        capitals, small, further = (int(self.counts[kind].sum()) for kind in (_CAPITALS, _SMALL, _FURTHER_STARTS))
+        letters = capitals + small + further
+        if further and 10 * (capitals + further) > 6 * letters:
+            text = self.data.decode()
+            capitals, letters = sum(map(str.isupper, text)), sum(map(str.isalpha, text))
+        return 10 * capitals > 6 * letters
 
     @cached_property
     def n_dup_lines(self) -> int:
@@ -102,8 +115,8 @@ BASE_RULES = (
 #: Rules against markup debris, menus and shouting, set far from what ordinary prose reaches.
 DEFAULT_RULES = BASE_RULES + (
     Rule("symbols", lambda t: 10 * t.n_symbols > 2 * t.n_words),
-    Rule("capitals", lambda t: 10 * t.capitals[0] > 6 * t.capitals[1] > 0),
-    Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 30 * t.n_words),
+    Rule("capitals", lambda t: t.shouts),
+    Rule("word_length", lambda t: t.word_chars < 2 * t.n_words or t.word_chars > 30 * t.n_words < t.spaced_chars),
     Rule("stutter", lambda t: 10 * t.n_stuttered > 3 * t.n_words),
     Rule("repeated_lines", lambda t: 2 * t.n_dup_lines > t.data.count(b"\n") + 1),
 )

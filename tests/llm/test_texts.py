@@ -47,6 +47,19 @@ def test_quality_keeps_prose_and_drops_debris(spark, odd_docs):
     assert quality.judge(odd_docs).count() == 11 and quality.keep_good(odd_docs).columns == odd_docs.columns
 
 
+def test_quality_rules_hold_for_all_scripts():
+    def rejected(text: str) -> list[str]:
+        return [rule.name for rule in quality.DEFAULT_RULES if rule.rejects(quality.MeasuredText(text))]
+
+    russian = "NATO " + " ".join(f"слово{k} и ещё" for k in range(40))
+    assert rejected(russian) == [] and rejected("ÉTÉ " + " ".join(f"LOUD{k} DÉJÀ" for k in range(40))) == ["capitals"]
+    assert rejected(russian.upper()) == ["capitals"]
+    for first in "一あกກཀကក":
+        assert rejected(" ".join(chr(ord(first) + k % 40) * 45 for k in range(30))) == []
+    assert rejected(" ".join(f"{k}" + "абвгд" * 9 for k in range(30))) == ["word_length"]
+    assert rejected(" ".join(f"{k}中文" + "x7f3a" * 9 for k in range(30))) == ["word_length"]
+
+
 def test_verdict_does_not_depend_on_the_sample():
     texts = ["word " * k + " ".join(f"w{j}" for j in range(3 * k)) for k in range(60)]
     plain = [not any(rule.rejects(quality.MeasuredText(text)) for rule in quality.DEFAULT_RULES) for text in texts]
