@@ -12,13 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import benchmarks, lengths, lines, packing, passages, quality, simhash, token_files
+from ledgerwatch.llm import benchmarks, filter_audit, lengths, lines, packing, passages, quality, simhash, token_files, url_filter
 from ledgerwatch.llm import main_text as pages_text
 from ledgerwatch.llm import personal_data as private
 from ledgerwatch.session import fresh_location
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+ALLOWED_SITES = ("org/", "com/fr/")
+BLOCKED_SITES = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
 def tokenizer_path() -> str:
@@ -107,3 +109,13 @@ def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = pages_text.main_text(_table(spark, data_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page may be fetched, by its address."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), ALLOWED_SITES, BLOCKED_SITES).withColumnRenamed("id", "page_id")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes at each place of each order, by language."""
+    return filter_audit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
