@@ -164,6 +164,70 @@ def running_sum(
     return d.join(before, by + ["_b"], "left").withColumn(out, F.col("_s1") + F.col("_s2")).drop("_b", "_s1", "_s2")
 
 
+def running_max(
+    df: DataFrame,
+    by: Sequence[str],
+    key: str,
+    value: str,
+    out: str,
+    *,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+) -> DataFrame:
+    """Prefix maximum: for each row, the greatest ``value`` among rows of its group with key at most its own.
+
+    ``out`` is NULL when none of them has a value.
+    """
+    by = list(by)
+    d = df.withColumn("_b", _bucket(key, bucket_bits))
+    w1 = Window.partitionBy(*by, "_b").orderBy(F.col(key)).rangeBetween(_UNBOUNDED, _CURRENT)
+    d = d.withColumn("_m1", F.max(value).over(w1))
+    per_bucket = d.groupBy(*by, "_b").agg(F.max(value).alias("_bm"))
+    w2 = Window.partitionBy(*by).orderBy(F.col("_b")).rowsBetween(_UNBOUNDED, -1)
+    before = per_bucket.select(*by, "_b", F.max("_bm").over(w2).alias("_m2"))
+    return d.join(before, by + ["_b"], "left").withColumn(out, F.greatest("_m1", "_m2")).drop("_b", "_m1", "_m2")
+
+
+def containing_range(
+    points: DataFrame,
+    ranges: DataFrame,
+    by: Sequence[str],
+    key: str,
+    start: str,
+    end: str,
+) -> DataFrame:
+    """The points that lie in one of the ``ranges``, which are disjoint in each group, with its ``start`` and ``end``.
+
+    Both ends belong to a range.  The range is looked up from its start, so its length plays no part.
+    """
+    starts = ranges.select(*by, (F.col(start) - 1).alias(key), F.col(start), F.col(end))
+    found = previous_smaller(points, starts, by, key, [start, end], out_key="_before", out_carry=[start, end])
+    return found.where(F.col(key) <= F.col(end)).drop("_before")
+
+
+def overlapping_intervals(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_ends: tuple[str, str],
+    right_ends: tuple[str, str],
+    width: int,
+) -> DataFrame:
+    """Interval join: each pair of a left and a right row of one group whose intervals share a point.
+
+    Both kinds of intervals include their ends and are cut into cells of ``width``; a pair meets in the first
+    cell that both cover, and only there.  So a group's rows meet only those near them, and a large group
+    spreads over many tasks.  Rows with a NULL end meet none.
+    """
+
+    def cells(rows: DataFrame, ends: tuple[str, str]) -> DataFrame:
+        first, last = (F.floor(F.col(end) / width) for end in ends)
+        return rows.where(F.col(ends[0]) <= F.col(ends[1])).withColumn("_cell", F.explode(F.sequence(first, last)))
+
+    met = F.greatest(F.col(left_ends[0]), F.col(right_ends[0]))
+    pairs = cells(left, left_ends).join(cells(right, right_ends), [*by, "_cell"])
+    return pairs.where((met <= F.least(left_ends[1], right_ends[1])) & (F.floor(met / width) == F.col("_cell"))).drop("_cell")
+
+
 def rows_in_ranges(
     rows: DataFrame,
     ranges: DataFrame,

@@ -188,3 +188,35 @@ def log_level_mix(log_records: DataFrame) -> DataFrame:
         .groupBy("service", "day", "level")
         .agg(F.countDistinct("doc_id").alias("docs"))
     )
+
+
+def consolidate_records(log_records: DataFrame) -> DataFrame:
+    """Every document once, with all its fields from one copy: the live one, else that of the greatest snapshot name.
+
+    Output: index_name, doc_id, ts_ms, level, service, message, live, snapshots (that hold the document).
+    """
+    live = F.col("snapshot").isNull()
+    fields = ("ts_ms", "level", "service", "message")
+    merged = log_records.groupBy("index_name", "doc_id").agg(
+        F.max(F.struct(live.alias("live"), "snapshot", *fields)).alias("_best"), F.size(F.collect_set("snapshot")).cast("long").alias("snapshots")
+    )
+    return merged.select("index_name", "doc_id", *(f"_best.{name}" for name in fields), "_best.live", "snapshots")
+
+
+def listed_indices(catalog: DataFrame) -> DataFrame:
+    """Every index that a snapshot lists, whatever its state.  Output: index_name, snapshot."""
+    return catalog.select(F.explode("indices").alias("index_name"), "snapshot")
+
+
+def restore_plan_size(log_records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """What restoring ``manifest`` would bring back from each of its snapshots; nothing is restored.
+
+    The rules are those of :func:`restore_indices`: live indices are skipped, and an index comes from the
+    greatest of its snapshot names.  Output: snapshot, listed_indices, indices, documents.
+    """
+    lines = stored(manifest.select("index_name", "snapshot").na.drop().distinct(), "manifest")
+    todo = _to_restore(log_records, lines)
+    documents = log_records.join(todo, ["index_name", "snapshot"], "left_semi").groupBy("snapshot").agg(F.count(F.lit(1)).alias("documents"))
+    listed = lines.groupBy("snapshot").agg(F.count(F.lit(1)).alias("listed_indices"))
+    chosen = todo.groupBy("snapshot").agg(F.count(F.lit(1)).alias("indices"))
+    return listed.join(chosen, "snapshot", "left").join(documents, "snapshot", "left").na.fill(0, ["indices", "documents"])

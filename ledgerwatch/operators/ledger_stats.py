@@ -186,10 +186,10 @@ def ingest_vs_block_rate_daily(chains: DataFrame, scan_state: DataFrame) -> Data
         F.count(F.lit(1)).alias("new_blocks")
     )
     begun = per_day.groupBy("chain").agg(F.min("day").alias("_begun"))
-    ledger = per_day.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
+    first_day, last_day = per_day.select(F.min("day")).scalar(), per_day.select(F.max("day")).scalar()
     listed = chains.select("chain", "block_time_ms").where(F.col("block_time_ms") > 0)
-    grid = listed.join(begun, "chain", "left").join(ledger).where(F.col("_hi").isNotNull()).select(
-        "chain", "block_time_ms", F.explode(F.sequence(F.coalesce("_begun", "_lo"), F.col("_hi"))).alias("day")
+    grid = listed.join(begun, "chain", "left").select(
+        "chain", "block_time_ms", F.explode(F.sequence(F.coalesce(F.col("_begun"), first_day), last_day)).alias("day")
     )
     new_blocks = F.coalesce(F.col("new_blocks"), F.lit(0)).cast("long")
     expected = F.lit(86_400_000.0) / F.col("block_time_ms")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.sequence import previous_smaller, running_sum
+from ..functions.sequence import previous_smaller, running_max, running_sum
 from ..functions.text import log_template, require_pattern
 from ..functions.time import utc_hour
 from .placement import running_allocations
@@ -19,6 +19,8 @@ from .placement import running_allocations
 TAIL_LINES = 50
 QUIET_MS = 300_000  # five minutes without a line ends a burst
 STREAM_KEY = ["alloc_id", "task", "stream"]
+ANSI_ESCAPE = "\\x1b\\[[0-9;]*[A-Za-z]"
+BLANKS = " \t"
 
 
 def _host_of(nodes: DataFrame) -> DataFrame:
@@ -180,3 +182,27 @@ def log_template_clusters(task_logs: DataFrame, allocs: DataFrame, min_values: i
     return clusters.select(
         F.xxhash64("signature").alias("cluster_id"), "signature", "lines", "stderr_lines", "jobs", "allocations", "example"
     )
+
+
+def task_log_events(task_logs: DataFrame) -> DataFrame:
+    """Raw lines joined into events: a line that starts with a space or tab continues the event before it.
+
+    Terminal colour codes are removed first.  Blank lines are dropped and end no event.  Continuation
+    lines before a stream's first ordinary line form an event of their own.  An event starts at the last
+    ordinary line up to each of its lines, which is looked up by ranges of line numbers, so a task sees one
+    range of a log, or the lines of one event, but never a whole log.
+    Output: alloc_id, task, stream, first_line_no, last_line_no, lines, ts_ms (of the first line), text.
+    """
+    cleaned = task_logs.withColumn("line", F.regexp_replace("line", ANSI_ESCAPE, "")).where(F.ltrim("line", F.lit(BLANKS)) != "")
+    opens = F.when(~F.left("line", F.lit(1)).isin(*BLANKS), F.col("line_no"))
+    placed = running_max(cleaned.withColumn("_opens", opens), STREAM_KEY, "line_no", "_opens", "_event")
+    events = placed.groupBy(*STREAM_KEY, "_event").agg(
+        F.min(F.struct("line_no", "ts_ms")).alias("_first"),
+        F.max("line_no").alias("last_line_no"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
+    )
+    return events.select(
+        *STREAM_KEY, F.col("_first.line_no").alias("first_line_no"), "last_line_no", "lines", F.col("_first.ts_ms").alias("ts_ms"),
+        F.array_join("_lines.line", "\n").alias("text"),
+    )

@@ -8,12 +8,14 @@ still written as ordinary joins and left to adaptive execution to broadcast when
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import require_pattern
+from ..functions.time import MS_PER_DAY
 
 RUNNING = "running"
+FAILED = ("failed", "lost")
 
 
 def running_allocations(allocs: DataFrame, job: str) -> DataFrame:
@@ -116,3 +118,34 @@ def alloc_status_summary(allocs: DataFrame) -> DataFrame:
     return allocs.groupBy("job", "status").agg(
         F.count(F.lit(1)).alias("allocs"), F.countDistinct("node_id").alias("nodes")
     )
+
+
+def all_allocations(allocs: DataFrame, alloc_history: DataFrame) -> DataFrame:
+    """Present and past allocations; one that is in both tables counts once, as the scheduler has it now."""
+    return allocs.unionByName(alloc_history.join(allocs.select("alloc_id"), "alloc_id", "left_anti"))
+
+
+def alloc_failure_loops(allocs: DataFrame, alloc_history: DataFrame, nodes: DataFrame, within_ms: int = MS_PER_DAY) -> DataFrame:
+    """Jobs whose allocations fail or are lost repeatedly on one node, at most ``within_ms`` apart.
+
+    Each failure closes a group of all failures of its job and node in the ``within_ms`` up to it; a row
+    gives the largest such group, the earliest if several are as large.  A job and node may hold most
+    failures, so they are counted by time and split into periods of ``within_ms``; each period also
+    gets the failures of the one before it.
+    Output: job, node_id, host, failures, first_ms, last_ms, node_jobs (rows with the same node_id).
+    """
+    failed = all_allocations(allocs, alloc_history).where(F.col("status").isin(*FAILED) & F.col("node_id").isNotNull() & F.col("modified_ms").isNotNull())
+    times = failed.groupBy("job", "node_id", "modified_ms").agg(F.count(F.lit(1)).alias("n"))
+    period = F.floor(F.col("modified_ms") / within_ms)
+    recent = Window.partitionBy("job", "node_id", "_period").orderBy("modified_ms").rangeBetween(-within_ms, Window.currentRow)
+    groups = (
+        times.withColumn("_period", F.explode(F.array(period, period + 1)))
+        .select("job", "node_id", "_period", "modified_ms", F.sum("n").over(recent).alias("failures"), F.min("modified_ms").over(recent).alias("first_ms"))
+        .where(F.col("_period") == period)
+    )
+    largest = F.max(F.struct("failures", (-F.col("modified_ms")).alias("_last"), "first_ms")).alias("_g")
+    loops = groups.groupBy("job", "node_id").agg(largest).where(F.col("_g.failures") > 1)
+    return loops.join(_hosts(nodes), "node_id", "left").select(
+        "job", "node_id", "host", F.col("_g.failures").alias("failures"), F.col("_g.first_ms").alias("first_ms"),
+        (-F.col("_g._last")).alias("last_ms"), F.count(F.lit(1)).over(Window.partitionBy("node_id")).alias("node_jobs"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.time import utc_text
 from . import duplicates, failures, gaps, nft
 
+CHECKS = ("gaps", "duplicates", "failures", "progress")
 FINDING_COLUMNS = ["checked_at", "check_name", "chain", "level", "block_number", "message"]
 
 
@@ -68,6 +69,22 @@ def progress_findings(progress: DataFrame, checked_at: Column) -> DataFrame:
     )
 
 
+def check_findings(check_name: str, chains: DataFrame, scan_state: DataFrame, scan_log: DataFrame, nft_tokens: DataFrame, checked_at: Column | dt.datetime) -> DataFrame:
+    """Findings of one of the four ``CHECKS`` over all chains; only the tables that it needs are read."""
+    ts = _as_timestamp(checked_at)
+    if check_name == "gaps":
+        found = gap_findings(gaps.gaps_check(chains, scan_state), ts)
+    elif check_name == "duplicates":
+        found = duplicate_findings(duplicates.duplicates_check(scan_state, scan_log), ts)
+    elif check_name == "failures":
+        found = failure_findings(failures.failures_check(scan_log), ts)
+    elif check_name == "progress":
+        found = progress_findings(nft.nft_progress_check(chains, nft_tokens), ts)
+    else:
+        raise ValueError(f"unknown check {check_name!r}: must be one of {', '.join(CHECKS)}")
+    return found.select(*FINDING_COLUMNS)
+
+
 def health_report(
     chains: DataFrame,
     scan_state: DataFrame,
@@ -76,17 +93,11 @@ def health_report(
     checked_at: Column | dt.datetime,
 ) -> DataFrame:
     """Run the gap, duplicate, failure and progress checks over all chains as one findings table."""
-    ts = _as_timestamp(checked_at)
-    parts = [
-        gap_findings(gaps.gaps_check(chains, scan_state), ts),
-        duplicate_findings(duplicates.duplicates_check(scan_state, scan_log), ts),
-        failure_findings(failures.failures_check(scan_log), ts),
-        progress_findings(nft.nft_progress_check(chains, nft_tokens), ts),
-    ]
+    parts = [check_findings(name, chains, scan_state, scan_log, nft_tokens, checked_at) for name in CHECKS]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.select(*FINDING_COLUMNS)
+    return out
 
 
 def render_findings(findings: DataFrame) -> DataFrame:

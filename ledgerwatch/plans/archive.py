@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_day
 from ..operators import archive, fs_snapshots
-from ..session import fresh_location, read_or_empty
+from ..session import fresh_location, read_or_empty, stored
 from ..sources import catalog, manifest
 from ..sources.schemas import CLEANUP_PLAN_SCHEMA, MANIFEST_SCHEMA
 from ..sources.tables import Tables
@@ -80,6 +81,32 @@ def run_restore(spark: SparkSession, data_dir: str, manifest_path: str, output_p
     return archive.restore_plan(records, listed)
 
 
+def run_purge(spark: SparkSession, data_dir: str, manifest_path: str) -> DataFrame:
+    """Purge the indices that a manifest file names, which a person may have edited.
+
+    Only the file decides, and only by its first field.  The new live set is written to a new folder, so a
+    rerun after a stop writes the same set again.  Returns it as written.
+    """
+    listed = manifest.read_edited_manifest(spark, manifest_path, MANIFEST_SCHEMA)
+    return stored(archive.purge_indices(Tables(spark, data_dir).log_records, listed), "purged-records")
+
+
+def index_restore_plan_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What restoring every listed index would bring back, per snapshot."""
+    listed = archive.listed_indices(load_snapshot_catalog(spark, data_dir))
+    return archive.restore_plan_size(Tables(spark, data_dir).log_records, listed)
+
+
+def log_archive_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live and archived logs as one table, written in a folder for each service and day."""
+    merged = archive.consolidate_records(Tables(spark, data_dir).log_records)
+    path = fresh_location(spark, "log-archive")
+    # One file for each folder, unless adaptive execution splits a folder that holds far more than others.
+    dated = merged.withColumn("day", utc_day(F.col("ts_ms"))).hint("rebalance", "service", "day")
+    dated.write.partitionBy("service", "day").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path).select(*merged.columns)
+
+
 def index_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live documents, archived copies and snapshots per log index."""
     return archive.index_doc_counts(Tables(spark, data_dir).log_records)

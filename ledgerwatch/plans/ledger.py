@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import duplicates, failures, gaps, nft
+from ..operators import duplicates, failures, gaps, incidents, nft
 from ..sources.tables import Tables
 
 
@@ -55,6 +55,12 @@ def gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.gap_ranges(Tables(spark, data_dir).scan_state)
 
 
+def gap_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing run of blocks with its time, failures, NFT items and ingesters."""
+    t = Tables(spark, data_dir)
+    return incidents.gap_incident_report(t.scan_state, t.scan_log, t.scan_failures, t.nft_tokens, t.allocs)
+
+
 def duplicates_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks stored more than once above the chain's lowest logged block."""
     t = Tables(spark, data_dir)

@@ -102,3 +102,14 @@ def log_template_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines of all jobs grouped into message clusters."""
     t = Tables(spark, data_dir)
     return logs.log_template_clusters(t.task_logs, t.allocs)
+
+
+def task_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task logs as whole events, such as an error with its stack trace."""
+    return logs.task_log_events(Tables(spark, data_dir).task_logs)
+
+
+def alloc_failure_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that fail again and again on one node within a day."""
+    t = Tables(spark, data_dir)
+    return placement.alloc_failure_loops(t.allocs, t.alloc_history, t.nodes)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import report
+from ..session import fresh_location, stored
 from ..sources import findings as store
 from ..sources.tables import Tables
 
@@ -49,25 +51,50 @@ def run_health_check(
 ) -> DataFrame:
     """Run the health report and record it: replace the latest findings, append to the history.
 
-    Every (check, chain) that ran has its latest findings replaced, so a clean run clears old
-    ones.  The findings are staged once under the session's shared work folder so the two sinks
+    All latest findings of the four checks are replaced, so a clean run clears old ones, also those
+    of chains that no table holds any more.  The findings are staged once under the session's shared work folder so the two sinks
     and the returned table see the same rows.  Returns the recorded findings.
     """
-    from ..session import fresh_location
+    return _record(spark, health_report(spark, data_dir, checked_at), report.CHECKS, latest_path, history_path)
 
+
+def run_check(
+    spark: SparkSession,
+    data_dir: str,
+    check_name: str,
+    latest_path: str,
+    history_path: str,
+    checked_at: Column | dt.datetime | None = None,
+) -> DataFrame:
+    """Run one of the four checks and record it, leaving the findings of the others as they are.
+
+    A rerun with the same ``checked_at`` leaves the history unchanged.  Returns the recorded findings.
+    """
     t = Tables(spark, data_dir)
-    findings = health_report(spark, data_dir, checked_at)
-    staged_path = fresh_location(spark, "findings")
-    findings.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    listed = t.chains.select("chain")
-    every = listed.unionByName(t.scan_state.select("chain")).unionByName(t.scan_log.select("chain")).distinct()
-    ran = listed.select(F.explode(F.array(F.lit("gaps"), F.lit("progress"))).alias("check_name"), "chain").unionByName(
-        every.select(F.explode(F.array(F.lit("duplicates"), F.lit("failures"))).alias("check_name"), "chain")
-    )
-    store.write_latest_findings(staged, ran, latest_path)
-    store.append_findings_history(staged, history_path)
-    return staged
+    when = report_time(t) if checked_at is None else checked_at
+    found = report.check_findings(check_name, t.chains, t.scan_state, t.scan_log, t.nft_tokens, when)
+    return _record(spark, found, [check_name], latest_path, history_path)
+
+
+def _record(spark: SparkSession, findings: DataFrame, checks: Sequence[str], latest_path: str, history_path: str) -> DataFrame:
+    found = stored(findings, "findings")
+    store.write_latest_findings(found, store.recorded_chains(spark, latest_path, *checks), latest_path)
+    store.append_findings_history(found, history_path)
+    return found
+
+
+def single_check_run(
+    spark: SparkSession,
+    data_dir: str,
+    check_name: str = "duplicates",
+    reported_at: dt.datetime = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc),
+    checked_at: dt.datetime = dt.datetime(2026, 10, 1, 6, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """The latest findings after a full report and a later run of one check alone."""
+    latest_path, history_path = fresh_location(spark, "latest-findings"), fresh_location(spark, "findings-history")
+    run_health_check(spark, data_dir, latest_path, history_path, reported_at)
+    run_check(spark, data_dir, check_name, latest_path, history_path, checked_at)
+    return store.read_latest_findings(spark, latest_path)
 
 
 def findings_trend(spark: SparkSession, data_dir: str) -> DataFrame:

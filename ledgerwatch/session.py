@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 # Settings every job relies on: UTC rendering, adaptive execution (runtime broadcast choice,
@@ -73,7 +74,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing was written there yet; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.time import utc_text
+from ..session import read_or_empty
 from ..streaming.sinks import exists
 from .schemas import FINDINGS_SCHEMA
 
@@ -44,10 +46,15 @@ def write_latest_findings(findings: DataFrame, checks_ran: DataFrame, path: str)
     _dynamic_overwrite(findings.select(*cols).unionByName(markers), path, ["check_name", "chain"])
 
 
+def recorded_chains(spark: SparkSession, path: str, *check_names: str) -> DataFrame:
+    """(check_name, chain) of all latest findings of the named checks, cleared ones included."""
+    recorded = read_or_empty(spark, path, FINDINGS_SCHEMA)
+    return recorded.where(F.col("check_name").isin(*check_names)).select("check_name", "chain").distinct()
+
+
 def read_latest_findings(spark: SparkSession, path: str) -> DataFrame:
     """The latest findings with the partition markers removed."""
-    cols = [f.name for f in FINDINGS_SCHEMA.fields]
-    return spark.read.parquet(path).where(F.col("level").isNotNull()).select(*cols)
+    return spark.read.schema(FINDINGS_SCHEMA).parquet(path).where(F.col("level").isNotNull()).select(*FINDINGS_SCHEMA.fieldNames())
 
 
 def append_findings_history(findings: DataFrame, path: str) -> None:
@@ -55,7 +62,8 @@ def append_findings_history(findings: DataFrame, path: str) -> None:
     cols = [f.name for f in FINDINGS_SCHEMA.fields]
     stamped = findings.select(*cols, utc_text(F.col("checked_at"), RUN_FORMAT).alias("run"))
     if exists(findings.sparkSession, path):
-        recorded = findings.sparkSession.read.parquet(path).select("check_name", "run").distinct()
+        schema = T.StructType([*FINDINGS_SCHEMA.fields, T.StructField("run", T.StringType())])
+        recorded = findings.sparkSession.read.schema(schema).parquet(path).select("check_name", "run").distinct()
         stamped = stamped.join(recorded, ["check_name", "run"], "left_anti").select(*cols, "run")
     _dynamic_overwrite(stamped, path, ["check_name", "run"])
 

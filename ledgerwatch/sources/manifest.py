@@ -29,6 +29,15 @@ def write_manifest(df: DataFrame, path: str, quote_all: bool = True) -> None:
     )
 
 
+def read_edited_manifest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headerless CSV that a person has edited: each line stands alone.
+
+    Quotes around a field are optional, blank lines are skipped, missing fields are NULL and further
+    fields are ignored.
+    """
+    return spark.read.schema(schema).options(**_CSV).option("mode", "PERMISSIVE").csv(path)
+
+
 def read_manifest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headerless CSV manifest with ``schema``; a malformed line fails the read."""
     return spark.read.schema(schema).options(**_CSV).option("mode", "FAILFAST").option("multiLine", "true").csv(path)

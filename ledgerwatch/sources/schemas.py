@@ -37,6 +37,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("alloc_id", S), ("job", S), ("task_group", S), ("task", S), ("node_id", S), ("status", S),
         ("created_ms", L), ("modified_ms", L),
     ),
+    "alloc_history": _struct(
+        ("alloc_id", S), ("job", S), ("task_group", S), ("task", S), ("node_id", S), ("status", S),
+        ("created_ms", L), ("modified_ms", L),
+    ),
     "nodes": _struct(
         ("node_id", S), ("host", S), ("datacenter", S), ("node_class", S), ("status", S),
         ("eligible", B), ("address", S),

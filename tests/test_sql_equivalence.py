@@ -49,6 +49,11 @@ QUERIES = {
     "job_placement_matrix": operations.job_placement_matrix,
     "host_load": operations.host_load,
     "alloc_status_summary": operations.alloc_status_summary,
+    "alloc_failure_loops": operations.alloc_failure_loops,
+    "task_log_events": operations.task_log_events,
+    "gap_incident_report": ledger.gap_incident_report,
+    "index_restore_plan_size": archive.index_restore_plan_size,
+    "log_archive_consolidate": archive.log_archive_consolidate,
     "tail_job_logs": operations.tail_job_logs,
     "tail_job_error_logs": operations.tail_job_error_logs,
     "log_search": operations.log_search,
