@@ -11,9 +11,11 @@ container that also holds the title and all paragraphs standing directly in the
 a page splits an article over several containers and only one has the title, the others are not told from adverts.
 
 Text in menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments is
-left out wherever it stands, told by tag or by class, id or role.  A header inside an article belongs to it.
-Names leave out neither a page's articles nor what encloses its main element or its first article.  On pages
-without these they do not leave out a container with most of the page's text.
+left out wherever it stands, told by tag or by class, id or role.  A header belongs to the article if it is
+inside or if its name says so.  Names and forms leave out neither a page's articles nor what encloses its main
+element or its first article.  On pages without these they do not leave out a container with most of the page's
+text.  Inside an article, names that an author may give a passage, such as search or menu, leave it out only if it
+is short or mostly links.  An element that is never closed ends with the block around it.
 
 Character references are decoded, white space inside a block becomes one space, and blocks are joined in
 page order by one line feed.  A null or empty page has an empty text.  Pages without a url vote together.
@@ -30,6 +32,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.storage import stored
+
 _NAME = r"[a-zA-Z][^\s/>]*"
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)({_NAME})((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -37,8 +41,10 @@ _NUMBER = re.compile("[0-9]+")
 _CONTAINERS = frozenset("html body div article section main center table tbody tr td th nav aside header footer form ul ol dl details dialog fieldset menu".split())
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote address figure figcaption caption summary hr legend thead tfoot hgroup".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_RAW = frozenset("script style title textarea noscript template iframe svg math object select button head".split())
-_LEFT_OUT = frozenset("nav aside footer form menu dialog".split())
+#: Elements whose text is no markup, and further ones that hold no article text.
+_RAW = frozenset("script style title textarea iframe".split())
+_SKIPPED = frozenset("noscript template svg object select button annotation annotation-xml".split())
+_LEFT_OUT = frozenset("nav aside footer menu dialog".split())
 #: Whole class names, ids and roles, with the words that often stand before and after them.
 _LEFT_OUT_NAMES = re.compile(
     r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|post|entry|article|user|reader|cookie|social|privacy)[_-])*"
@@ -47,9 +53,14 @@ _LEFT_OUT_NAMES = re.compile(
     r"(?:[_-](?:[0-9]+|areas?|banner|bar|body|box|buttons?|container|content|form|icons?|inner|items?|links?|list|menu|notice|posts?|articles?|section|thread|title|widgets?|wrap|wrapper))*(?:$|\s)",
     re.IGNORECASE,
 )
+#: Names that a passage of an article may also have.
+_DOUBTFUL_NAMES = re.compile(r"(?:^|[\s_-])(?:search|login|menus?|navigation|modal|widget|promo\w*|banner|notices?|alert|share|sharing|social)(?:$|[\s_-])", re.IGNORECASE)
+_ARTICLE_HEADER = re.compile(r"(?:^|[\s_-])(?:entry|post|article|story)(?:$|[\s_-])", re.IGNORECASE)
+SHORT_PASSAGE = 200  # characters
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A page's densest container holds this share of the page's text, and none inside it does.
 MAIN_SHARE = 0.7
+_FORM, _DOUBTFUL = "a form", "a doubtful name"
 
 
 class _Open:
@@ -57,23 +68,48 @@ class _Open:
 
     __slots__ = ("tag", "path", "out", "in_article", "named")
 
-    def __init__(self, tag: str, path: str, out: bool, in_article: bool, named: frozenset[tuple[str, ...]]):
+    def __init__(self, tag: str, path: str, out: bool, in_article: bool, named: frozenset[tuple]):
         self.tag, self.path, self.out, self.in_article = tag, path, out, in_article
-        self.named = named  # the elements around, and this one, whose names speak for leaving them out
+        self.named = named  # the elements around, and this one, whose names speak for leaving them out; forms count as such
 
 
-def _opened(tag: str, attributes: str, parent: _Open) -> _Open:
+def _opened(tag: str, attributes: str, place: int, parent: _Open) -> _Open:
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if "=" in attributes else {}
-    out = parent.out or tag in _LEFT_OUT or tag == "header" and not parent.in_article
+    out = parent.out or tag in _LEFT_OUT or tag == "header" and not parent.in_article and not any(map(_ARTICLE_HEADER.search, found.values()))
     article = tag == "main" or tag == "article" and not parent.in_article
     path, named = parent.path, parent.named
     if tag in _CONTAINERS:
         path += "/" + ".".join([tag, *sorted(_NUMBER.sub("#", found.get("class", "")).lower().split())])
-    if tag not in ("html", "body") and not article and any(_LEFT_OUT_NAMES.search(value) for value in found.values()):
-        named |= {(path, tag, *(_NUMBER.sub("#", value) for value in found.values()))}
+    if tag == "form":
+        named |= {(_FORM, place)}
+    elif tag not in ("html", "body") and not article and (names := [value for value in found.values() if _LEFT_OUT_NAMES.search(value)]):
+        if parent.in_article and all(map(_DOUBTFUL_NAMES.search, names)):
+            named |= {(_DOUBTFUL, place)}
+        else:
+            named |= {(path, tag, *(_NUMBER.sub("#", value) for value in found.values()))}
     return _Open(tag, path, out, parent.in_article or tag in ("article", "main"), named)
 
 
+def _after(html: str, tag: str, end: int) -> int:
+    """Where an element of ``_SKIPPED`` ends that begins before ``end``: at its closing tag, or with the block around it."""
+    inside: Counter[str] = Counter({tag: 1})
+    for mark in _MARKUP.finditer(html, end):
+        name = (mark[2] or "").lower()
+        if name != tag and name not in _BLOCKS:
+            continue
+        if mark[1]:
+            inside[name] -= 1
+            if not inside[tag]:
+                return mark.end()
+            if inside[name] < 0:
+                return mark.start()
+        elif name == tag and tag in ("button", "select") or name != tag and tag == "svg":
+            return mark.start()  # these cannot stand inside, so the element was left open
+        elif not mark[3].endswith("/") and name not in _VOID:
+            inside[name] += 1
+    return len(html)
+
+
 def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
     """(path of the container, text, tag) for each block of a page that is not left out, in page order.
 
@@ -81,15 +117,25 @@ def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
     """
     html = html or ""
     blocks, pieces, end, block_tag = [], [], 0, ""
+    passages: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])  # characters in all and in links
     root = _Open("", "", False, False, frozenset())
     stack, has_article, kept_names = [root], False, set()
+    link_start, linked = -1, 0
 
     def close_block() -> None:
+        nonlocal linked, link_start
+        if link_start >= 0:
+            linked, link_start = linked + sum(map(len, pieces[link_start:])), -1
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text and not stack[-1].out:
                 blocks.append((stack[-1].path, text, block_tag, stack[-1].named))
+                for name in stack[-1].named:
+                    if name[0] == _DOUBTFUL:
+                        passages[name][0] += len(text)
+                        passages[name][1] += linked
             pieces.clear()
+        linked = 0
 
     while True:
         mark = _MARKUP.search(html, end)
@@ -102,6 +148,7 @@ def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
                     held.update(dict.fromkeys(named, len(text)))
                 total = sum(len(text) for _, text, _, _ in blocks)
                 kept_names = {name for name, n in held.items() if n >= MAIN_SHARE * total}
+            kept_names |= {name for name, (n, links) in passages.items() if n >= SHORT_PASSAGE and 2 * links < n}
             return [(path, text, tag) for path, text, tag, named in blocks if named <= kept_names]
         if mark.start() > end:
             pieces.append(html[end : mark.start()])
@@ -111,10 +158,18 @@ def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
         tag = mark[2].lower()
         if tag == "br":
             pieces.append(" ")
-        elif tag in _RAW and tag != "head":
+        elif tag == "a":
+            if link_start >= 0:
+                linked, link_start = linked + sum(map(len, pieces[link_start:])), -1
+            if not mark[1]:
+                link_start = len(pieces)
+        elif tag in _RAW:
             if not mark[1] and not mark[3].endswith("/"):
                 closing = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, end)
                 end = closing.end() if closing else len(html)
+        elif tag in _SKIPPED:
+            if not mark[1] and not mark[3].endswith("/"):
+                end = _after(html, tag, end)
         elif tag in _BLOCKS:
             close_block()
             block_tag = "" if mark[1] or tag in _CONTAINERS else tag
@@ -124,11 +179,11 @@ def text_blocks(html: str | None) -> list[tuple[str, str, str]]:
                         del stack[k:]
                         break
             elif tag in _CONTAINERS:
-                stack.append(_opened(tag, mark[3], stack[-1]))
+                stack.append(_opened(tag, mark[3], end, stack[-1]))
                 if not stack[-1].out and (tag == "main" or tag == "article" and not has_article):
                     has_article = True
                     kept_names |= stack[-1].named
-            elif "=" in mark[3] and (element := _opened(tag, mark[3], stack[-1])).named != stack[-1].named:
+            elif "=" in mark[3] and (element := _opened(tag, mark[3], end, stack[-1])).named != stack[-1].named:
                 stack.append(element)
 
 
@@ -202,6 +257,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     votes = rows.select("host", "html").mapInArrow(vote, "host string, path string").where("path is not null").groupBy("host", "path").count()
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
+    # Stored first, so that Spark knows how small they are and need not shuffle all pages by host.
+    winners = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path")), "host-paths")
     kinds = {name: rows.schema[name].dataType.simpleString() for name in ("id", "url")}
     return rows.join(winners, "host", "left").mapInArrow(extract, f"id {kinds['id']}, url {kinds['url']}, text string")

@@ -127,3 +127,33 @@ def test_names_do_not_leave_out_articles():
         assert article(f"<body>{opening}<p>{text}</p></article></main></div>{around}") == text
     assert article(f"<body><div class=modal><p>{text}</p></div><div class=comments>me too</div>") == text
     assert article(f"<body><article><p>{text}</p><div class=share-buttons>Send</div><article class=comment>me too</article></article>") == text
+
+
+def test_forms_and_open_elements_keep_articles():
+    text = ("long text " * 30).strip()
+    both = f"{text}\n{text}"
+    for page, want in {
+        f"<form id=f><div>Unmarked</div><article><h1>T</h1><p>{text}</article></form>": f"T\n{text}",
+        f"<form><input>Find</form><form id=page><div><h1>T</h1><p>{text}</div></form><form>Send</form>": f"T\n{text}",
+        f"<article><p>{text}<form>Your mail</form></article>": text,
+        f"<article><p>{text}</p><p><button>Share</p><p>{text}</p></article>": both,
+        f"<article><p>{text}</p><button><div>Share</div> it</button><p>{text}</p></article>": both,
+        f"<article><p>{text}</p><svg><path d=1><p>{text}</p></article>": both,
+        f"<article><p>{text}</p><svg><svg><text>in</text></svg><text>out</text></svg><p>{text}</p></article>": both,
+        f"<article><p>{text} if <math><mi>x</mi><annotation>x^2</annotation></math></p></article>": f"{text} if x",
+    }.items():
+        assert article(f"<body>{page}") == want
+
+
+def test_names_of_passages_and_headers():
+    text = ("long text " * 30).strip()
+    assert article(f"<article><p>{text}</p><section class=search><h2>Search</h2><p>{text}</p></section><section class=search>Find</section></article>") == f"{text}\nSearch\n{text}"
+    assert article(f"<article><p>{text}</p><div class=menu><a href=1>{text}</a> x</div><div class=comments>{text}</div></article>") == text
+    assert article(f"<body><header>Site</header><header class=entry-header><h1>Title</h1></header><div class=entry><p>{text}</p></div>") == f"Title\n{text}"
+
+
+def test_pages_may_have_any_columns(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>one"), (1, "http://a.example/", "<p>one"), (None, None, "")], "page_id long, url string, html string")
+    found = main_text.main_text(pages.selectExpr("*", "'x' as id", "'y' as host", "2 as text", "3 as path")).collect()
+    assert sorted((str(row.id), row.text) for row in found) == [("1", "one"), ("1", "one"), ("None", "")]
+    assert main_text.main_text(pages.limit(0)).collect() == []
