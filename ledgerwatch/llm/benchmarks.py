@@ -8,26 +8,30 @@ them.  An item shorter than the window counts as one window of its own length.
 Words are runs of ASCII letters and digits and of any character beyond ASCII, with A-Z in lower case.
 Null texts have no words, and items without words never match.  Items that repeat all count.
 
-The automaton goes to every executor, so the items' text must stay below ``MAX_ITEM_BYTES``, which is
-checked; larger sets can be given in several calls.
+An automaton goes to every Python worker and takes some 200 times the room of its items, so items are split
+into blocks of ``BLOCK_BYTES`` of text, and what the blocks mark in a text is united.  Sets of any size give the
+same answer as one automaton would.  Documents without text, repeated documents and empty tables give one row
+for each row.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.storage import stored
 from ledgerwatch.llm.words import covered
 
 WINDOW_WORDS = 10
-MAX_ITEM_BYTES = 64 << 20
+BLOCK_BYTES = 1 << 20
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _TABLE = bytes(k if chr(k).isalnum() or k >= 128 else 32 for k in range(256)).lower()
 
@@ -133,31 +137,92 @@ class ItemAutomaton:
         return marked, items
 
 
-def item_automaton(items: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW_WORDS) -> ItemAutomaton:
-    """The automaton of a benchmark table, after a check of the table's size."""
-    size = items.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the items have {size} bytes of text, more than {MAX_ITEM_BYTES}: give them in several calls")
-    return ItemAutomaton(items.select(id_col, text_col).toLocalIterator(), window)
+def _parts(text: str | None, window: int, block_bytes: int) -> Iterator[str | None]:
+    """An item's text, or pieces of one above ``block_bytes`` that hold all of its windows between them."""
+    if len(text or "") <= block_bytes:
+        yield text
+        return
+    words = normal_words(text)
+    step = max(window, len(words) * block_bytes // len(text))
+    for start in range(0, max(len(words) - window + 1, 1), step):
+        yield b" ".join(words[start : start + step + window - 1]).decode()
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+def item_automata(items: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> Iterator[ItemAutomaton]:
+    """The automata of a benchmark table, one for each block of items."""
+    block, size = [], 0
+    for item, text in items.select(id_col, F.col(text_col).cast("string")).toLocalIterator():
+        for part in _parts(text, window, block_bytes):
+            if block and size + len(part or "") > block_bytes:
+                yield ItemAutomaton(block, window)
+                block, size = [], 0
+            block.append((item, part))
+            size += len(part or "")
+    yield ItemAutomaton(block, window)
+
+
+#: (batch, row, words of its text) -> which words are marked, and the ids of the items
+Matcher = Callable[[pa.RecordBatch, int, list[bytes]], tuple[np.ndarray, Iterable]]
+
+
+def _matched(docs: DataFrame, text_col: str, automata: Iterator[ItemAutomaton]) -> tuple[DataFrame, Matcher]:
+    """``docs``, and a function that says what matches in a row of them.
+
+    With one block of items that is the automaton itself.  With more, all texts stream through one
+    automaton after the other; each pass writes the marks of the texts that it hits, and these are united in
+    two further columns.
+    """
+    share = docs.sparkSession.sparkContext.broadcast
+    first, second = share(next(automata)), next(automata, None)
+    if second is None:
+        return docs, lambda batch, row, words: first.value.matches(words)
+    key = "row"
+    while any(name.startswith(key) for name in docs.columns):
+        key += "_"
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    hits = None
+    for automaton in chain([first], map(share, chain([second], automata))):
+
+        def mark(batches: Iterable[pa.RecordBatch], automaton: Broadcast[ItemAutomaton] = automaton) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [(row.as_py(), *automaton.value.matches(normal_words(text.as_py()))) for row, text in zip(*batch.columns)]
+                found = [(row, np.packbits(marked).tobytes(), sorted(map(str, items))) for row, marked, items in found if items]
+                columns = [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.string())))]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "marks", "items"])
+
+        found = stored(rows.select(key, F.col(text_col).cast("string")).mapInArrow(mark, "row long, marks binary, items array<string>"), "benchmark-marks")
+        automaton.unpersist()
+        hits = found if hits is None else hits.union(found)
+    united = hits.groupBy(F.col("row").alias(key)).agg(F.collect_list("marks").alias(f"{key}_marks"), F.array_distinct(F.flatten(F.collect_list("items"))).alias(f"{key}_items"))
+    place = len(docs.columns)
+
+    def read(batch: pa.RecordBatch, row: int, words: list[bytes]) -> tuple[np.ndarray, Iterable]:
+        marked = np.zeros(len(words), bool)
+        for bits in batch.column(place)[row].as_py() or ():
+            marked |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(words)).astype(bool)
+        return marked, batch.column(place + 1)[row].as_py() or ()
+
+    return rows.join(united, key, "left").drop(key), read
+
+
+def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row (id, n_words, n_hit, items) for each row of ``docs``; items are ids as strings, sorted."""
-    automaton = docs.sparkSession.sparkContext.broadcast(item_automaton(items, item_id_col, item_text_col, window))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    rows, matches = _matched(rows, "text", item_automata(items, item_id_col, item_text_col, window, block_bytes))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_hit, found = [], [], []
-            for text in batch.column("text"):
+            for k, text in enumerate(batch.column(1)):
                 words = normal_words(text.as_py())
-                marked, items = automaton.value.matches(words)
+                marked, items = matches(batch, k, words)
                 n_words.append(len(words))
                 n_hit.append(int(marked.sum()))
                 found.append(sorted(map(str, items)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.string()))], ["id", "n_words", "n_hit", "items"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.string()))], ["id", "n_words", "n_hit", "items"])
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, n_words long, n_hit long, items array<string>")
+    return rows.mapInArrow(run, f"id {kind}, n_words long, n_hit long, items array<string>")
 
 
 def remove_spans(text: str, marked: np.ndarray) -> str:
@@ -171,23 +236,23 @@ def remove_spans(text: str, marked: np.ndarray) -> str:
     return b"".join([*kept, data[end:]]).decode()
 
 
-def without_benchmarks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS, max_coverage: float = 0.5) -> DataFrame:
+def without_benchmarks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS, max_coverage: float = 0.5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` without the spans that match an item for ``window`` words or more.
 
     Rows with over ``max_coverage`` of their words in such spans are removed; all other columns and
     rows stay as they are.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(item_automaton(items, item_id_col, item_text_col, window))
-    place = docs.columns.index(text_col)
+    rows, matches = _matched(docs, text_col, item_automata(items, item_id_col, item_text_col, window, block_bytes))
+    place, names = docs.columns.index(text_col), docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, kept = [], []
-            for text in batch.column(place).to_pylist():
-                marked, _ = automaton.value.matches(normal_words(text))
+            for k, text in enumerate(batch.column(place).to_pylist()):
+                marked, _ = matches(batch, k, normal_words(text))
                 kept.append(not marked.sum() > max_coverage * len(marked))
                 texts.append(remove_spans(text, marked) if marked.any() and kept[-1] else text)
-            columns = [pa.array(texts, column.type) if k == place else column for k, column in enumerate(batch.columns)]
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(kept, pa.bool_()))
+            columns = [pa.array(texts, column.type) if k == place else column for k, column in enumerate(batch.columns[: len(names)])]
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(kept, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return rows.mapInArrow(run, docs.schema)

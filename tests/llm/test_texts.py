@@ -27,6 +27,18 @@ def test_automaton_matches_brute_force():
         assert (got[0].tolist(), got[1]) == (marked, found)
 
 
+def test_items_in_blocks_match_as_in_one(spark, odd_docs):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdX", k=rng.choice([0, 2, 5, 40, 300]))) for _ in range(60)]
+    items = spark.createDataFrame([*enumerate(texts[:20]), (3, texts[30]), (None, "b c"), (77, None)], "item_id long, text string")
+    docs = spark.createDataFrame([*enumerate(texts[15:]), (1, texts[20]), (None, None)], "doc_id long, text string")
+    whole, blocks = ([sorted(map(str, benchmarks.benchmark_matches(docs, items, window=4, block_bytes=size).collect())) for size in (1 << 20, 400)])
+    assert whole == blocks and len(whole) == docs.count()
+    cleaned = [sorted(map(str, benchmarks.without_benchmarks(table, items, window=4, block_bytes=size).collect())) for table in (docs, odd_docs.selectExpr("*", "4 as marks", "5 as items")) for size in (1 << 20, 400)]
+    assert cleaned[0] == cleaned[1] and cleaned[2] == cleaned[3] and cleaned[0]
+    assert benchmarks.benchmark_matches(docs.limit(0), items).collect() == []
+
+
 def test_benchmark_spans_are_cut_and_copies_dropped(spark, odd_docs):
     item = " ".join(f"word{k}" for k in range(5, 20))
     items = spark.createDataFrame([(1, item), (2, None), (3, "...")], "item_id long, text string")
