@@ -7,7 +7,7 @@ fit, how many ids remain after cutting, and at which quantile the limit lies.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -30,14 +30,16 @@ def encoded_lengths(docs: DataFrame, tokenizer_path: str, end_id: int, text_col:
     return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "n_tokens long")
 
 
-def length_histogram(lengths: DataFrame) -> DataFrame:
-    """One row for each length in column ``n_tokens``, in ascending order, seen as a context limit.
+def length_histogram(lengths: DataFrame, limits: Sequence[int] = ()) -> DataFrame:
+    """One row for each length in column ``n_tokens`` and each of ``limits``, in ascending order, seen as a context limit.
 
     ``n_docs`` texts have this length; ``n_longer`` are longer; ``total_tokens`` are all ids of the corpus;
     ``truncated_tokens`` are left if every text is cut to this length; ``quantile`` is the share of
     texts that are no longer than this.  An empty table gives no rows.
     """
-    counts = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "length-counts")  # read twice below
+    counted = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    asked = lengths.sparkSession.createDataFrame([(limit, 0) for limit in limits], "n_tokens long, n_docs long")
+    counts = stored(counted.unionByName(asked).groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs")), "length-counts")  # read twice below
     counts = counts.withColumn("span", F.floor(F.col("n_tokens") / SPAN))
     # The running sums go over spans of lengths first, so that no task needs the whole histogram.
     spans = counts.groupBy("span").agg(F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("tokens"))
@@ -58,7 +60,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
         "all_docs",
         "total_tokens",
     )
-    return suffix.select(
+    return suffix.where("all_docs > 0").select(
         "n_tokens",
         "n_docs",
         "n_longer",

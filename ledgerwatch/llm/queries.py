@@ -19,6 +19,7 @@ from ledgerwatch.session import fresh_location
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+CONTEXT_LIMITS = tuple(2**k for k in range(9, 21))
 ALLOWED_SITES = ("org/", "com/fr/")
 BLOCKED_SITES = ("example.org/es/", "example.org/en/1", "com/de/")
 
@@ -45,8 +46,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact histogram of encoded lengths, with what each length would mean as a context limit."""
-    return lengths.length_histogram(lengths.encoded_lengths(_table(spark, data_dir, "documents"), tokenizer_path(), END_ID))
+    """Exact histogram of encoded lengths, with what each length and each usual limit would mean as a context limit."""
+    return lengths.length_histogram(lengths.encoded_lengths(_table(spark, data_dir, "documents"), tokenizer_path(), END_ID), CONTEXT_LIMITS)
 
 
 def _placed(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ be read alone.
 A block is cut into up to ``MAX_LANES`` runs that are coded in step, one numpy operation for all of
 them at a time; they share the predictions.  A block begins with its sizes and the CRC-32 of its ids,
 which reading checks.
+
+Any 32-bit ids can be coded.  A block with ids of ``MAX_IDS`` and above begins with a list of its different ids,
+whose places in the list are coded instead; if these are too many, its halves are coded one after the other.
 """
 
 from __future__ import annotations
@@ -19,14 +22,15 @@ import numpy as np
 
 MAX_LANES = 4096
 MIN_STEPS = 64
-MAX_IDS = 100_000  # ids lie below this
+MAX_IDS = 100_000  # different ids that one set of predictions can tell apart
+_WIDE = 0xFFFFFFFF  # stands in the header of a block with larger ids
 _HEADER = struct.Struct("<IIIIII")
 _SHARE_BITS, _SHARES = 17, 1 << 17  # order 0
 _TOTAL_BITS, _TOTAL = 20, 1 << 20  # the mixture
 _REGISTER_BITS, _DIGIT_BITS = 52, 32
 _LOW_BITS = _REGISTER_BITS - _DIGIT_BITS
 _LOW_MASK, _REGISTER_MASK = (1 << _LOW_BITS) - 1, (1 << _REGISTER_BITS) - 1
-_PAIRS = 1 << 16  # entries for order 2
+_PAIRS = 1 << 18  # entries for order 2
 _TRUST = 3
 
 
@@ -88,8 +92,7 @@ class _Predictor:
         return low, high - low
 
     def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
-        if self.steps % 2:  # half of the ids teach enough
-            self._teach(ids)
+        self._teach(ids)
         self.before, self.last = self.last, ids
         self.recent.append(ids)
         self.steps += 1
@@ -112,14 +115,18 @@ class _Predictor:
 
 
 def encode_block(ids: np.ndarray) -> bytes:
-    """The coded form of a run of ids below ``MAX_IDS``."""
+    """The coded form of a run of ids."""
     n = len(ids)
     check = zlib.crc32(ids.astype("<u4").tobytes())
+    if n and ids.max() >= MAX_IDS:
+        known, places = np.unique(ids, return_inverse=True)
+        if len(known) > MAX_IDS:
+            first = encode_block(ids[: n // 2])
+            return _HEADER.pack(n, _WIDE, 0, len(first), 0, check) + first + encode_block(ids[n // 2 :])
+        return _HEADER.pack(n, _WIDE, len(known), 0, 0, check) + known.astype("<u4").tobytes() + encode_block(places)
     if not n:
         return _HEADER.pack(0, 0, 0, 0, 0, check)
     size = int(ids.max()) + 1
-    if size > MAX_IDS:
-        raise ValueError(f"ids must lie below {MAX_IDS}")
     lanes = min(MAX_LANES, max(1, n // MIN_STEPS))
     steps = -(-n // lanes)
     rows = np.zeros(lanes * steps, np.int64)
@@ -160,8 +167,13 @@ def encode_block(ids: np.ndarray) -> bytes:
 def decode_block(data: bytes) -> np.ndarray:
     """The ids of a coded block; raises ``ValueError`` if they fail the block's checksum."""
     n, lanes, size, n_rare, n_digits, check = _HEADER.unpack_from(data)
-    ids = np.zeros(0, np.int64)
-    if n:
+    ids, begin = np.zeros(0, np.int64), _HEADER.size
+    if lanes == _WIDE and size:
+        known = np.frombuffer(data, "<u4", size, begin).astype(np.int64)
+        ids = known[decode_block(data[begin + 4 * size :])]
+    elif lanes == _WIDE:
+        ids = np.concatenate([decode_block(data[begin : begin + n_rare]), decode_block(data[begin + n_rare :])])
+    elif n:
         try:
             ids = _decode(np.frombuffer(data, "<u4", offset=_HEADER.size), n, lanes, size, n_rare, n_digits)
         except (IndexError, ValueError) as error:

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from ledgerwatch.llm import lengths, packing, token_files
+from ledgerwatch.llm import lengths, packing, range_coder, token_files
 from ledgerwatch.llm.range_coder import decode_block, encode_block
 from ledgerwatch.llm.tokens import TextEncoder
 
@@ -37,6 +37,16 @@ def test_coder_round_trip(size):
     assert len(encode_block(np.arange(size) % 7)) < 40 + size
 
 
+def test_coder_takes_any_ids(monkeypatch):
+    rng = np.random.default_rng(1)
+    monkeypatch.setattr(range_coder, "MAX_IDS", 500)
+    for ids in (rng.integers(0, 2**32, 3000), rng.integers(400, 600, 3000), np.array([2**32 - 1]), np.array([500])):
+        block = encode_block(ids)
+        assert np.array_equal(decode_block(block), ids)
+        with pytest.raises(ValueError):
+            decode_block(block[:20] + bytes([block[20] ^ 1]) + block[21:])
+
+
 def test_damaged_block_is_noticed():
     block = bytearray(encode_block(np.arange(3000) % 50))
     block[-9] ^= 1
@@ -82,8 +92,9 @@ def test_packed_sequences_hold_the_ids(odd_docs, tokenizer):
 
 def test_histogram_answers_every_limit(spark):
     sizes = [1, 1, 5, 7, 7, 5000, 9000]
-    rows = lengths.length_histogram(spark.createDataFrame([(n,) for n in sizes], "n_tokens long")).collect()
-    assert len(rows) == 5
+    counted = spark.createDataFrame([(n,) for n in sizes], "n_tokens long")
+    rows = lengths.length_histogram(counted, limits=[5, 6, 10_000]).collect()
+    assert len(rows) == 7 and lengths.length_histogram(counted.limit(0), limits=[5]).collect() == []
     for row in rows:
         assert row.n_docs == sizes.count(row.n_tokens) and row.n_longer == sum(n > row.n_tokens for n in sizes)
         assert row.truncated_tokens == sum(min(n, row.n_tokens) for n in sizes) and row.total_tokens == sum(sizes)
