@@ -5,6 +5,10 @@ just before a span raises the score.  Mail and IP addresses, payment cards and i
 numbers are reported whenever their check passes.  Bank accounts, national phone numbers and social security
 numbers are reported from a score of 0.5 on, and only where no other span lies.
 
+A secret is a value of 16 characters or more that is assigned to a name such as token, secret or key.  It is
+confirmed by the variety of its characters, which words and plain numbers lack, and reported from the same score
+on; other spans may lie in it.
+
 Matches of a kind are the leftmost ones that do not overlap; a match that fails its check is dropped and
 its text is not tried again.  Bank accounts are the exception: capitals and numbers that follow one look like
 more of it, so its country tells where it ends, and the text after each start is tried again.  Null and empty texts have no spans.  Offsets count code points.
@@ -71,7 +75,14 @@ _FURTHER = (
     _kind("national_phone", r"(?<![0-9+(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])", lambda t: True, 0.3, "phone|tel|call|mobile|fax"),
     _kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda t: t[:3] not in ("000", "666") and t[0] != "9" and t[4:6] != "00" and t[7:] != "0000", 0.3, "ssn|social security"),
 )
-KINDS = BASE_KINDS + tuple(kind.name for kind in _FURTHER)
+KINDS = BASE_KINDS + tuple(kind.name for kind in _FURTHER) + ("secret",)
+_ASSIGNED = re.compile(r"""(?:=>?|:)[ \t]{0,3}["']?([A-Za-z0-9_+/.~-]{16,}={0,2})""")
+#: Names of secrets, with their scores; the name is what stands before the sign of assignment.
+_SECRET_NAMES = (
+    (re.compile(r"(?:token|secret|passw(?:or)?d|passphrase|credentials?|(?:api|access|private|auth|signing)[_.-]?key)[A-Za-z0-9_-]{0,12}[\"']?[ \t]{0,3}$", re.IGNORECASE), 0.7),
+    (re.compile(r"(?:key|auth|pwd|pass|bearer)[\"']?[ \t]{0,3}$", re.IGNORECASE), 0.4),
+)
+_SECRET_CONTEXT = re.compile(r"\b(?:api|authorization|bearer|client|deploy|env|export|header|login|oauth|private|secrets?)\b", re.IGNORECASE)
 
 
 #: Countries by the length of their account numbers, from the registry of international bank account numbers.
@@ -127,6 +138,16 @@ def _mails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _secrets(text: str) -> Iterator[tuple[int, int, float]]:
+    for match in _ASSIGNED.finditer(text):
+        value, before = match[1], text[max(0, match.start() - CONTEXT_CHARS) : match.start()]
+        kinds = sum(any(map(test, value)) for test in (str.isdigit, str.islower, str.isupper))
+        if kinds > 1 and len(set(value)) >= 8:
+            score = next((score for names, score in _SECRET_NAMES if names.search(before)), 0.0)
+            if score and (score := _scored(text, match.start(), score, _SECRET_CONTEXT)) >= MIN_SCORE:
+                yield *match.span(1), score
+
+
 def _scored(text: str, start: int, score: float, context: re.Pattern) -> float:
     return min(1.0, score + 0.3 * bool(context.search(text, max(0, start - CONTEXT_CHARS), start)))
 
@@ -136,6 +157,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     if not text:
         return []
     found = [("email", a, b, _scored(text, a, 0.9, _MAIL_CONTEXT)) for a, b in _mails(text)]
+    secrets = [("secret", *secret) for secret in _secrets(text)]
     if _DIGIT.search(text):
         for kind in _BASE:
             found += [(kind.name, m.start(), m.end(), _scored(text, m.start(), kind.score, kind.context)) for m in kind.pattern.finditer(text) if kind.check(m[0])]
@@ -145,7 +167,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
                     score = _scored(text, start, kind.score, kind.context)
                     if score >= MIN_SCORE:
                         found.append((kind.name, start, end, score))
-    return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
+    return sorted(found + secrets, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

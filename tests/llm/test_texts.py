@@ -108,6 +108,37 @@ def test_accounts_end_where_their_country_says():
     assert personal_data.find_spans("DE89 3704 0044 0532 0130 01 BIC COBADEFFXXX") == []
 
 
+def test_secrets_are_values_of_telling_names():
+    # Keys and tokens made up for this test.
+    token = "3f9a0c" + "1b7e42d8" * 4
+    for text, want in {
+        f'say token = "{token}" now': [token],
+        f"API_KEY: Zx81{token}==\nkey={token}": [f"Zx81{token}=="],
+        f"export client key={token}": [token],
+        f"commit: {token}, total = {token}": [],
+        "secret: onlysmalllettersandnothingelse, token = 1111111111111111111a": [],
+        "password=short1": [],
+    }.items():
+        assert [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "secret"] == want
+
+
+def test_base_spans_match_the_plain_patterns():
+    rng = random.Random(9)
+    patterns = {"ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+"}
+
+    def valid(kind: str, found: str) -> bool:
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        digits = [int(c) for c in found if c.isdigit()][::-1]
+        return 12 <= len(digits) <= 19 and sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
+
+    for _ in range(4000):
+        text = "".join(rng.choices(rng.choice(["12.0 ", "0123456789- ", "05 -x", "255.1"]), k=rng.randint(0, 60)))
+        for kind, pattern in patterns.items():
+            want = [m.span() for m in re.finditer(pattern, text) if valid(kind, m[0])]
+            assert [(a, b) for k, a, b, _ in personal_data.find_spans(text) if k == kind] == want
+
+
 def test_hosts_agree_on_where_articles_stand(spark):
     page = '<html><body><header>Site</header><div class="x1">{side}</div><div class="post-{k}"><h1>Title &amp; more</h1><p>{text}<p>two<br>lines</div><div id="comments">me too</div><footer>end</footer>'
     rows = [(k, "http://a.example/1", page.format(k=k, side="aside", text="long text " * 20)) for k in range(5)]
