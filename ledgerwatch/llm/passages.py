@@ -30,6 +30,7 @@ from ledgerwatch.llm.words import covered, window_hashes, word_hashes
 
 WIDTH = 13
 PERIOD = 7
+BUCKET_BYTES = 64 << 20  # text whose hashes share a bucket; they take about as much room
 COVER = np.isin(np.arange(PERIOD), [0, 1, 3])
 _PARCEL = "bucket int, answered boolean, ids binary, hashes binary"
 
@@ -78,9 +79,17 @@ def _unpacked(parcels: pa.Table, answered: bool) -> tuple[np.ndarray, np.ndarray
     return tuple(np.frombuffer(b"".join(chosen.column(name).to_pylist()), kind) for name, kind in (("ids", np.int64), ("hashes", np.uint64)))
 
 
-def _shared_hashes(rows: DataFrame, find: Callable[[dict], np.ndarray], whole_group: bool) -> DataFrame:
-    """(id, hashes) for the documents that share hashes, among those that ``find`` gives for each row."""
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _bucket_count(rows: DataFrame, bucket_bytes: int) -> int:
+    """One bucket for each shuffle partition, or more if that would give a bucket over ``bucket_bytes`` of text."""
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // bucket_bytes))
+
+
+def _shared_hashes(rows: DataFrame, find: Callable[[dict], np.ndarray], whole_group: bool, buckets: int) -> DataFrame:
+    """(id, hashes) for the documents that share hashes, among those that ``find`` gives for each row.
+
+    A task holds one of the ``buckets`` at a time.
+    """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """To each hash's bucket its first holder, and to each document's what this batch can answer."""
@@ -116,7 +125,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {"data": (text.as_py() or "").encode(), "hashes": np.empty(0, np.uint64) if known is None else known.to_numpy().view(np.uint64)}
 
 
-def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """(id, text, n_words, n_removed) for each row: its words joined by single spaces, without each word
     that lies in a window of ``width`` words that also begins in a document with a smaller id.
 
@@ -126,6 +135,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         raise ValueError(f"a window needs at least {PERIOD} words")
     every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = every.where("id is not null")
+    buckets = _bucket_count(rows, bucket_bytes)
 
     def anchors(row: dict) -> np.ndarray:
         return _anchors(word_hashes(row["data"]), width)[1]
@@ -157,8 +167,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], ["id", "text", "n_words", "n_removed"])
 
     # Both joins deal the texts out by id in the same way, so that they are shuffled once.
-    near = rows.join(_shared_hashes(rows, anchors, whole_group=True), "id")
-    repeated = _shared_hashes(near, windows, whole_group=False)
+    near = rows.join(_shared_hashes(rows, anchors, True, buckets), "id")
+    repeated = _shared_hashes(near, windows, False, buckets)
     result = "id long, text string, n_words long, n_removed long"
     cleaned = rows.join(repeated, "id", "left").mapInArrow(clean, result)
     return cleaned.unionByName(every.where("id is null").withColumn("hashes", F.lit(None).cast("array<long>")).mapInArrow(clean, result))

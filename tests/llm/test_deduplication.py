@@ -50,7 +50,7 @@ def test_passages_match_brute_force(spark):
                 marked[a : a + width] = [True] * width
         want[k] = (" ".join(w for w, m in zip(words, marked) if not m), len(words), sum(marked))
     assert any(n for _, _, n in want.values())
-    got = passages.without_repeated_passages(spark.createDataFrame(docs, TEXT).repartition(5), width=width).collect()
+    got = passages.without_repeated_passages(spark.createDataFrame(docs, TEXT).repartition(5), width=width, bucket_bytes=100).collect()
     assert {row.id: (row.text, row.n_words, row.n_removed) for row in got} == want
 
 
