@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.sequence import next_greater
 from ..functions.time import day_start_ms, utc_day
 from .gaps import LOOKBACK_MS, TOLERANCE, gap_level
 
@@ -48,10 +49,15 @@ def gap_status_backtest(
         stored.groupBy(*KEY).agg(F.min("day").alias("_succ_day"))
         .select("chain", (F.col("block_number") - 1).alias("block_number"), "_succ_day")
     )
+    # A chain's newest time only grows, so all rows of a day leave its window by one later day, if ever.
+    left = status.select("chain", F.col("as_of").alias("day"), (day_end_ms(F.col("as_of")) + lookback_ms - 1).alias("_newest"))
+    arrivals = status.where(F.col("_newest").isNotNull()).groupBy("chain", "_newest").agg(F.min("as_of").alias("_as_of"))
+    left = next_greater(left, arrivals, ["chain"], "_newest", ["_as_of"], out_key="_at", out_carry=["_left"], bucket_bits=36)
     candidates = (
         stored.join(successor_day, KEY, "left")
         .where(F.col("_succ_day").isNull() | (F.col("day") < F.col("_succ_day")))
-        .withColumn("_until", F.coalesce(F.date_sub(F.col("_succ_day"), 1), last_day))
+        .join(left.select("chain", "day", "_left"), ["chain", "day"])
+        .withColumn("_until", F.coalesce(F.date_sub(F.least("_succ_day", "_left"), 1), last_day))
         .select("chain", "block_number", "ts_ms", F.explode(F.sequence(F.col("day"), F.col("_until"))).alias("as_of"))
     )
     newest_by_day = status.select("chain", "as_of", "_newest")

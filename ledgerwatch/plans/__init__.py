@@ -13,8 +13,3 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """Text of the SQL statement stored beside the plans as ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
-def available_sql() -> list[str]:
-    """Names of the queries that have a SQL statement."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

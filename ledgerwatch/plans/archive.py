@@ -69,16 +69,15 @@ def restore_verification(spark: SparkSession, data_dir: str, pattern: str = INDE
     return archive.restore_verification(records, listed, archive.restore_indices(records, listed))
 
 
-def run_restore(spark: SparkSession, data_dir: str, manifest_path: str, output_path: str) -> DataFrame:
+def run_restore(spark: SparkSession, data_dir: str, manifest_path: str) -> tuple[DataFrame, DataFrame]:
     """Restore the indices of a (possibly hand-edited) manifest file into a new live set.
 
-    The new live set is written to ``output_path``, never in place; the returned table says for
-    each listed index whether it was restored or skipped as already live.
+    The new live set goes to a new folder, so a rerun after a stop writes the same set again.  Returns it as
+    written, and a table that says for each listed index whether it was restored or skipped as already live.
     """
     records = Tables(spark, data_dir).log_records
-    listed = manifest.read_manifest(spark, manifest_path, MANIFEST_SCHEMA)
-    archive.restore_indices(records, listed).write.mode("errorifexists").parquet(output_path)
-    return archive.restore_plan(records, listed)
+    listed = manifest.read_edited_manifest(spark, manifest_path, MANIFEST_SCHEMA).na.drop()
+    return stored(archive.restore_indices(records, listed), "restored-records"), archive.restore_plan(records, listed)
 
 
 def run_purge(spark: SparkSession, data_dir: str, manifest_path: str) -> DataFrame:
@@ -146,23 +145,21 @@ def fs_snapshot_cleanup_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs_snapshots.fs_snapshot_cleanup_apply(t.fs_snapshots, plan)
 
 
-def run_cleanup(spark: SparkSession, data_dir: str, plan_path: str, journal_path: str, output_path: str) -> DataFrame:
-    """Apply a cleanup plan file: journal each planned deletion once, write the remaining inventory.
+def run_cleanup(spark: SparkSession, data_dir: str, plan_path: str, journal_path: str) -> tuple[DataFrame, DataFrame]:
+    """Apply a cleanup plan file: journal each planned deletion once, write the remaining inventory to a new folder.
 
-    Planned snapshots that the inventory does not list are already gone and are not recorded.  Deletions already in the journal (from a stopped earlier run) are not recorded again, so a
-    rerun after a stop resumes where it left off.  Returns the deletions recorded by this run.
+    Planned snapshots that the inventory does not list are already gone and are not recorded.  Deletions
+    already in the journal (from a stopped earlier run) are not recorded again, so a rerun after a stop
+    resumes where it left off.  Returns the remaining inventory and the deletions recorded by this run.
     """
     inventory = Tables(spark, data_dir).fs_snapshots
     plan = manifest.read_manifest(spark, plan_path, CLEANUP_PLAN_SCHEMA).distinct()
     done = read_or_empty(spark, journal_path, "host string, snapshot string")
-    staged_path = fresh_location(spark, "cleanup-journal")
     present = plan.join(inventory, ["host", "snapshot"], "left_semi")
     todo = present.join(done, ["host", "snapshot"], "left_anti").withColumn("deleted_at", F.current_timestamp())
-    todo.write.parquet(staged_path)
-    recorded = spark.read.parquet(staged_path)
+    recorded = stored(todo, "cleanup-journal")
     recorded.write.mode("append").parquet(journal_path)
-    fs_snapshots.fs_snapshot_cleanup_apply(inventory, plan).write.mode("errorifexists").parquet(output_path)
-    return recorded
+    return stored(fs_snapshots.fs_snapshot_cleanup_apply(inventory, plan), "remaining-snapshots"), recorded
 
 
 def fs_snapshot_space_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.sequence import rows_in_ranges
 from ..operators import duplicates, gaps, nft, staging
@@ -21,6 +20,7 @@ from ..sources.tables import Tables
 from ..streaming.sinks import committed
 
 MAX_ROUNDS = 20
+_APPLIED = "batch_id string, version string, seq long"
 
 
 def _replace_partitions(df: DataFrame, path: str, *cols: str) -> None:
@@ -36,10 +36,20 @@ def run_stage_ledger(spark: SparkSession, ledger: DataFrame, output_path: str, q
     """Write the staged ledger partitioned by chain and the quarantined rows with their reason.
 
     Only the chains present in ``ledger`` are replaced in either table, so staging one source
-    leaves the others alone, and rerunning after a stop produces the same tables.
+    leaves the others alone, and rerunning after a stop produces the same tables.  Where a corrected source
+    has no more rows for a table, one row of NULLs takes the place of the old ones; :func:`read_staged` drops it.
     """
-    _replace_partitions(staging.stage_ledger(ledger), output_path, "chain")
-    _replace_partitions(staging.quarantined_ledger_rows(ledger), quarantine_path, "chain")
+    staged = {output_path: staging.stage_ledger(ledger), quarantine_path: staging.quarantined_ledger_rows(ledger)}
+    for path, rows in staged.items():
+        before = read_or_empty(spark, path, rows.schema).select("chain").distinct()
+        emptied = before.join(ledger.select("chain"), "chain", "left_semi").join(rows.select("chain"), "chain", "left_anti")
+        _replace_partitions(rows.unionByName(emptied, allowMissingColumns=True), path, "chain")
+
+
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """The staged ledger or its quarantined rows."""
+    rows = _read_by_chain(spark, path)
+    return rows.na.drop("all", subset=[name for name in rows.columns if name != "chain"])
 
 
 def run_ledger_compaction(spark: SparkSession, ledger: DataFrame, output_path: str) -> None:
@@ -54,12 +64,14 @@ def _read_by_chain(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
+def _applied(spark: SparkSession, applied_path: str) -> DataFrame:
+    """The log of merged batches, empty before the first."""
+    return read_or_empty(spark, applied_path, _APPLIED)
+
+
 def _current_version(spark: SparkSession, target_path: str, applied_path: str) -> str:
     """The folder holding the table's latest version: the newest one recorded, else ``target_path``."""
-    try:
-        last = spark.read.parquet(applied_path).orderBy(F.col("seq").desc()).select("version").first()
-    except AnalysisException:  # nothing applied yet
-        return target_path
+    last = _applied(spark, applied_path).orderBy(F.col("seq").desc()).select("version").first()
     return last["version"] if last else target_path
 
 
@@ -79,16 +91,13 @@ def _merge_versioned(
     the recorded table never holds a batch twice.
     """
     current = _current_version(spark, target_path, applied_path)
-    try:
-        log = spark.read.parquet(applied_path)
-    except AnalysisException:  # first batch
-        log = None
-    if log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty():
+    log = _applied(spark, applied_path)
+    if not log.where(F.col("batch_id") == batch_id).isEmpty():
         return _read_by_chain(spark, current)
-    seq = 1 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
+    seq = (log.agg(F.max("seq")).first()[0] or 0) + 1
     new_version = fresh_location(spark, name)
     merge(_read_by_chain(spark, current)).write.partitionBy("chain").parquet(new_version)
-    record = spark.createDataFrame([(batch_id, new_version, seq)], "batch_id string, version string, seq long")
+    record = spark.createDataFrame([(batch_id, new_version, seq)], _APPLIED)
     record.write.mode("append").parquet(applied_path)
     return _read_by_chain(spark, new_version)
 

@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+NAMED_FOLDERS = 2000
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists at ``path``."""
     try:
         spark.read.text(path).limit(0).collect()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -54,9 +59,13 @@ def latest_per_key(batches: DataFrame, key: Sequence[str], values: Sequence[str]
 def touched_partitions(current: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Rows of the partitioned table ``current`` in the partitions listed by ``touched``, which may be none.
 
-    The folders of one micro-batch are named as literals, so the scan reads those folders alone.
+    Up to ``NAMED_FOLDERS`` folders are named as literals, so the scan reads those folders alone.  A batch
+    that touches more, such as the first one over a large ledger, is joined to the table instead.
     """
-    folders = [F.struct(*[F.lit(row[c]).alias(c) for c in partition_cols]) for row in touched.collect()]
+    rows = touched.limit(NAMED_FOLDERS + 1).collect()
+    if len(rows) > NAMED_FOLDERS:
+        return current.join(touched, list(partition_cols), "left_semi").select(*current.columns)
+    folders = [F.struct(*[F.lit(row[c]).alias(c) for c in partition_cols]) for row in rows]
     return current.where(F.struct(*partition_cols).isin(folders))
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.plans import archive, jobs, report
+from ledgerwatch.sources import catalog
 from ledgerwatch.sources import findings as store
 from ledgerwatch.sources.tables import SchemaMismatch, read_table
 
@@ -67,10 +68,9 @@ def test_restore_job_reports_and_is_idempotent(spark, sf001):
     base = _scratch()
     manifest_path = os.path.join(base, "manifest")
     archive.write_index_manifest(spark, sf001, manifest_path)
-    out = os.path.join(base, "live")
-    actions = {r.index_name: r.action for r in archive.run_restore(spark, sf001, manifest_path, out).collect()}
+    restored, report_rows = archive.run_restore(spark, sf001, manifest_path)
+    actions = {r.index_name: r.action for r in report_rows.collect()}
     assert "restored" in actions.values() and "skipped_live" in actions.values()
-    restored = spark.read.parquet(out)
     assert restored.where(F.col("snapshot").isNotNull()).count() == 0
     assert restored.count() == archive.restore_indices(spark, sf001).count()
 
@@ -80,11 +80,12 @@ def test_cleanup_job_records_each_deletion_once(spark, sf001):
     plan_path = os.path.join(base, "plan")
     archive.write_cleanup_plan(spark, sf001, plan_path)
     journal = os.path.join(base, "journal")
-    first = archive.run_cleanup(spark, sf001, plan_path, journal, os.path.join(base, "out1")).count()
-    again = archive.run_cleanup(spark, sf001, plan_path, journal, os.path.join(base, "out2")).count()
+    first = archive.run_cleanup(spark, sf001, plan_path, journal)[1].count()
+    left, recorded = archive.run_cleanup(spark, sf001, plan_path, journal)
+    again = recorded.count()
     assert first == archive.fs_snapshot_cleanup_plan(spark, sf001).count() and again == 0
     assert spark.read.parquet(journal).count() == first
-    assert spark.read.parquet(os.path.join(base, "out2")).count() == archive.fs_snapshot_cleanup_apply(spark, sf001).count()
+    assert left.count() == archive.fs_snapshot_cleanup_apply(spark, sf001).count()
 
 
 def test_stage_ledger_job_partitions_and_quarantines(spark, odd):
@@ -99,6 +100,30 @@ def test_stage_ledger_job_partitions_and_quarantines(spark, odd):
     assert any(d.startswith("chain=") for d in os.listdir(out))
 
 
+def test_a_corrected_source_clears_its_quarantine(spark):
+    base = _scratch()
+    out, bad = os.path.join(base, "staged"), os.path.join(base, "quarantine")
+    schema = "chain string, block_number long, ts_ms long"
+    for rows, staged, quarantined in (
+        ([("007", 1, 1), ("007", None, 1), ("b", 1, None)], {("007", 1)}, {("007", None), ("b", 1)}),
+        ([("007", 1, 1), ("007", 2, 1)], {("007", 1), ("007", 2)}, {("b", 1)}),
+        ([("007", 3, None)], set(), {("007", 3), ("b", 1)}),
+    ):
+        jobs.run_stage_ledger(spark, spark.createDataFrame(rows, schema), out, bad)
+        assert {(r.chain, r.block_number) for r in jobs.read_staged(spark, out).collect()} == staged
+        assert {(r.chain, r.block_number) for r in jobs.read_staged(spark, bad).collect()} == quarantined
+
+
+def test_catalog_takes_only_whole_json_objects(spark):
+    docs = {
+        1: '{"snapshots":[{"snapshot":"a","indices":["x","y"],"state":"OK","start_time_in_millis":5},{"snapshot":"b","indices":"x"}]} ',
+        2: '{"snapshots":["text"}', 3: '{"snapshots":[]} trailing', 4: '{"snapshots":{}}', 5: "[]", 6: None, 7: "", 8: '{"snapshots":[]}',
+    }
+    pages = spark.createDataFrame([(k, "r", 1, doc) for k, doc in docs.items()], "page_id long, repository string, fetched_ms long, doc string")
+    assert [tuple(row) for row in catalog.load_snapshot_catalog(pages).collect()] == [(1, "a", ["x", "y"], "OK", 5), (1, "b", [], None, None)]
+    assert sorted(row.page_id for row in catalog.quarantined_pages(pages).collect()) == [2, 3, 4, 5, 6, 7]
+
+
 def test_schema_mismatch_fails_the_read(spark):
     base = _scratch()
     bad = spark.createDataFrame([("a", "not a number", 1)], "chain string, block_number string, ts_ms long")
@@ -166,7 +191,7 @@ def test_cleanup_records_only_snapshots_that_were_there(spark, sf001):
     os.mkdir(plan_path)
     with open(os.path.join(plan_path, "part-0.csv"), "w") as plan:
         plan.write(f"{first.host},{first.snapshot}\n{first.host},long-gone@1\n")
-    recorded = archive.run_cleanup(spark, sf001, plan_path, journal, os.path.join(base, "out")).collect()
+    recorded = archive.run_cleanup(spark, sf001, plan_path, journal)[1].collect()
     assert [(r.host, r.snapshot) for r in recorded] == [(first.host, first.snapshot)]
 
 
