@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.sequence import containing_range, overlapping_intervals
+from ..functions.sequence import containing_range, overlapping_intervals, previous_smaller
 from ..functions.time import MS_PER_DAY
 from ..session import stored
-from .failures import failures_check
+from .failures import failure_events, failures_check
 from .gaps import gap_ranges
-from .placement import RUNNING
+from .logs import task_log_events
+from .placement import RUNNING, TIME_BITS, all_allocations
 
 INGESTER_JOB = "continuous-"  # followed by the chain
 
@@ -71,3 +72,22 @@ def gap_incident_report(scan_state: DataFrame, scan_log: DataFrame, scan_failure
         F.coalesce("tokens", F.lit(0)).alias("tokens"),
         F.when(known, F.coalesce("ingesters", F.lit(0))).alias("ingesters"),
     )
+
+
+def failure_log_context(scan_log: DataFrame, allocs: DataFrame, alloc_history: DataFrame, task_logs: DataFrame) -> DataFrame:
+    """Every block failure with the last error that its chain's ingester wrote up to that time.
+
+    Errors are whole events of an ingester's stderr, so a stack trace comes with its error line.  Only logs of
+    ingesters are put together, and the lookup by time carries no text.
+    Output: chain, block_number, type, ts_ms, error_ms, alloc_id, task, first_line_no, text (NULL without an error).
+    """
+    ingesters = all_allocations(allocs, alloc_history).where(F.startswith("job", F.lit(INGESTER_JOB)))
+    ingesters = ingesters.select("alloc_id", F.substring("job", len(INGESTER_JOB) + 1, 1 << 30).alias("chain"))
+    lines = task_logs.where(F.col("stream") == "stderr").join(ingesters.select("alloc_id"), "alloc_id", "left_semi")
+    place = ["alloc_id", "task", "first_line_no"]
+    events = stored(task_log_events(lines).where(F.col("ts_ms").isNotNull()).select(*place, "ts_ms", "text"), "ingester-errors")
+    latest = events.join(ingesters, "alloc_id").groupBy("chain", F.col("ts_ms").alias("_before")).agg(F.max(F.struct(*place)).alias("_e"))
+    targets = latest.select("chain", "_before", *(F.col(f"_e.{name}").alias(name) for name in place))
+    failures = failure_events(scan_log).select("chain", "block_number", "type", "ts_ms").distinct().withColumn("_before", F.col("ts_ms") + 1)
+    found = previous_smaller(failures, targets, ["chain"], "_before", place, out_key="error_ms", out_carry=place, bucket_bits=TIME_BITS)
+    return found.join(events.drop("ts_ms"), place, "left").select("chain", "block_number", "type", "ts_ms", "error_ms", *place, "text")

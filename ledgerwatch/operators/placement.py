@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.sequence import next_greater, running_max
 from ..functions.text import require_pattern
 from ..functions.time import MS_PER_DAY
 
 RUNNING = "running"
 FAILED = ("failed", "lost")
+FOREVER = (1 << 63) - 1
+TIME_BITS = 26  # ranges of about 19 hours
 
 
 def running_allocations(allocs: DataFrame, job: str) -> DataFrame:
@@ -149,3 +152,21 @@ def alloc_failure_loops(allocs: DataFrame, alloc_history: DataFrame, nodes: Data
         "job", "node_id", "host", F.col("_g.failures").alias("failures"), F.col("_g.first_ms").alias("first_ms"),
         (-F.col("_g._last")).alias("last_ms"), F.count(F.lit(1)).over(Window.partitionBy("node_id")).alias("node_jobs"),
     )
+
+
+def job_downtime(jobs: DataFrame, allocs: DataFrame, alloc_history: DataFrame) -> DataFrame:
+    """Every period in which a service had no allocation up, after having had one.
+
+    An allocation is up from its creation until just before it ended, or for good while it runs.  A service
+    goes down at the latest end among all allocations created so far, if the next one comes later than that.
+    Both are looked up by ranges of time, so a service with most allocations is not sorted in one task.
+    Output: job, down_from_ms, up_again_ms (NULL if it is still down).
+    """
+    services = jobs.where(F.col("kind") == "service").select("job").distinct()
+    ended = F.when(F.col("status").isin("complete", *FAILED), F.col("modified_ms")).when(F.col("status") == RUNNING, F.lit(FOREVER))
+    ups = all_allocations(allocs, alloc_history).join(services, "job", "left_semi").select("job", "created_ms", ended.alias("_end"))
+    starts = ups.where(F.col("_end") > F.col("created_ms")).groupBy("job", "created_ms").agg(F.max("_end").alias("_end"))
+    down = running_max(starts, ["job"], "created_ms", "_end", "down_from_ms", bucket_bits=TIME_BITS)
+    periods = next_greater(down, starts, ["job"], "created_ms", out_key="up_again_ms", bucket_bits=TIME_BITS)
+    gone = (F.col("down_from_ms") < FOREVER) & (F.col("up_again_ms").isNull() | (F.col("up_again_ms") > F.col("down_from_ms")))
+    return periods.where(gone).select("job", "down_from_ms", "up_again_ms")

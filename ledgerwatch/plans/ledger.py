@@ -61,6 +61,12 @@ def gap_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.gap_incident_report(t.scan_state, t.scan_log, t.scan_failures, t.nft_tokens, t.allocs)
 
 
+def failure_log_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every block failure with the ingester's last error before it."""
+    t = Tables(spark, data_dir)
+    return incidents.failure_log_context(t.scan_log, t.allocs, t.alloc_history, t.task_logs)
+
+
 def duplicates_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks stored more than once above the chain's lowest logged block."""
     t = Tables(spark, data_dir)

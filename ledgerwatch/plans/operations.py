@@ -113,3 +113,9 @@ def alloc_failure_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs that fail again and again on one node within a day."""
     t = Tables(spark, data_dir)
     return placement.alloc_failure_loops(t.allocs, t.alloc_history, t.nodes)
+
+
+def job_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a service had nothing running."""
+    t = Tables(spark, data_dir)
+    return placement.job_downtime(t.jobs, t.allocs, t.alloc_history)

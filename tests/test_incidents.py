@@ -7,8 +7,9 @@ import random
 import pytest
 
 from ledgerwatch.functions.sequence import overlapping_intervals, running_max
-from ledgerwatch.operators import incidents, logs, placement
+from ledgerwatch.operators import incidents, logs, placement, staging
 from ledgerwatch.sources.schemas import SCHEMAS
+from ledgerwatch.sources.tables import SchemaMismatch
 
 DAY = 86_400_000
 
@@ -105,3 +106,44 @@ def test_gaps_are_explained(spark):
         ("Ion", 2, 2, 5, 3, 0, 0, 1),
     }
     assert incidents.gap_incident_report(*(frame.limit(0) for frame in frames)).collect() == []
+
+
+def test_services_go_down_and_up(spark):
+    def alloc(k, job, status, created, modified):
+        return (f"{job}-{k}", job, "g", "t", None, status, created, modified)
+
+    span = 1 << 27  # more than one range of time
+    past = [
+        alloc(1, "api", "complete", 0, 10), alloc(2, "api", "failed", 5, 8), alloc(3, "api", "lost", 10, 20),
+        alloc(4, "api", "complete", 25, 25), alloc(5, "api", "pending", 21, 99), alloc(6, "api", "complete", 30, span), alloc(7, "api", "complete", 40, 50),
+        alloc(1, "up", "complete", 0, 10), alloc(1, "batch", "complete", 0, 10), alloc(1, "gone", "complete", 3, 4),
+    ]
+    now = [alloc(8, "api", "complete", span + 5, span + 6), alloc(2, "up", "running", 9, 9), alloc(1, "gone", "complete", 3, 7)]
+    jobs = [(job, kind, "dead", 1, [], 1) for job, kind in [("api", "service"), ("up", "service"), ("batch", "batch"), ("gone", "service"), ("never", "service")]]
+    frames = [spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in (("jobs", jobs), ("allocs", now), ("alloc_history", past))]
+    assert {tuple(row) for row in placement.job_downtime(*frames).collect()} == {
+        ("api", 20, 30), ("api", span, span + 5), ("api", span + 6, None), ("gone", 7, None),
+    }
+
+
+def test_failures_come_with_the_last_error(spark):
+    log = [("ion", 1, 5, 100, "x"), ("ion", 1, 5, 100, "again"), ("ion", 2, 2, 49, "x"), ("ion", 3, 14, 1 << 40, "x"), ("ion", 4, 1, 100, None), ("Ion", 1, 25, 100, "x")]
+    allocs = [(k, f"continuous-{chain}", "g", "t", None, "running", 1, 1) for k, chain in (("a", "ion"), ("b", "ion"))]
+    lines = [("a", "t", "stderr", 1, 50, "first"), ("a", "t", "stderr", 2, 120, "  at frame"), ("b", "t", "stderr", 7, 50, "same time"), ("b", "t", "stderr", 8, None, "untimed"),
+             ("b", "t", "stdout", 1, 99, "no error"), ("a", "t", "stderr", 3, 101, "later"), ("c", "t", "stderr", 1, 100, "not ours")]
+    frames = [spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in (("scan_log", log), ("allocs", allocs[1:]), ("alloc_history", allocs), ("task_logs", lines))]
+    none = (None,) * 5
+    assert {tuple(row) for row in incidents.failure_log_context(*frames).collect()} == {
+        ("ion", 1, 5, 100, 50, "b", "t", 7, "same time"), ("ion", 2, 2, 49, *none), ("ion", 3, 14, 1 << 40, 101, "a", "t", 3, "later"), ("Ion", 1, 25, 100, *none),
+    }
+
+
+def test_copies_are_compared_row_by_row(spark):
+    schema = "chain string, block_number long, ts_ms long"
+    original = spark.createDataFrame([("a", 1, 1), ("a", 1, 1), ("A", None, None), ("a ", 2, None)], schema)
+    copy = spark.createDataFrame([("a", 1, 1), ("A", None, None), ("a", 2, None)], schema).select("ts_ms", "chain", "block_number")
+    assert {tuple(row) for row in staging.ledger_copy_diff(original, copy).collect()} == {("a", 1, 1, 2, 1), ("a ", 2, None, 1, 0), ("a", 2, None, 0, 1)}
+    assert staging.ledger_copy_diff(original, original).collect() == []
+    for other in (copy.withColumn("ts_ms", copy.ts_ms.cast("int")), copy.drop("ts_ms"), copy.withColumn("more", copy.ts_ms)):
+        with pytest.raises(SchemaMismatch):
+            staging.ledger_copy_diff(original, other)

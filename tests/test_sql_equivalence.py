@@ -50,6 +50,8 @@ QUERIES = {
     "host_load": operations.host_load,
     "alloc_status_summary": operations.alloc_status_summary,
     "alloc_failure_loops": operations.alloc_failure_loops,
+    "failure_log_context": ledger.failure_log_context,
+    "job_downtime": operations.job_downtime,
     "task_log_events": operations.task_log_events,
     "gap_incident_report": ledger.gap_incident_report,
     "index_restore_plan_size": archive.index_restore_plan_size,
