@@ -49,7 +49,7 @@ class TextEncoder:
         """Keys are words that follow a space, or a line feed and the word after it."""
         words, known = self.words, keys & self.previous.keys()
         words.update(zip(known, map(self.previous.__getitem__, known)))
-        new = list(keys - known)
+        new = list(keys - known if known else keys)
         for k in range(0, len(new), 200):
             some = new[k : k + 200]
             texts = [key if key[:1] == "\n" else " " + key for key in some]
@@ -90,8 +90,8 @@ class TextEncoder:
                 found.append(b"".join(map(self.words.__getitem__, parts))[ID_BYTES:])  # without the line feed put in front
             except TypeError:
                 found.append(self._slow(text) if text else b"")
-        for key in [key for key in self.words.keys() & new if len(key) > self.max_word_chars]:
-            del self.words[key]
+        for key in [key for key in new if len(key) > self.max_word_chars]:
+            self.words.pop(key, None)
         return found
 
 
