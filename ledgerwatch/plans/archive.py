@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
-from ..operators import archive, fs_snapshots
+from ..operators import archive, fs_snapshots, log_search_index
 from ..session import fresh_location, read_or_empty, stored
 from ..sources import catalog, manifest
 from ..sources.schemas import CLEANUP_PLAN_SCHEMA, MANIFEST_SCHEMA
@@ -106,6 +106,13 @@ def log_archive_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(dated.schema).parquet(path).select(*merged.columns)
 
 
+def log_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index over all live and archived logs, as written."""
+    path = fresh_location(spark, "log-terms")
+    log_search_index.update_term_index(Tables(spark, data_dir).log_records, path)
+    return log_search_index.read_term_index(spark, path)
+
+
 def index_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live documents, archived copies and snapshots per log index."""
     return archive.index_doc_counts(Tables(spark, data_dir).log_records)

@@ -56,6 +56,7 @@ QUERIES = {
     "gap_incident_report": ledger.gap_incident_report,
     "index_restore_plan_size": archive.index_restore_plan_size,
     "log_archive_consolidate": archive.log_archive_consolidate,
+    "log_term_index": archive.log_term_index,
     "tail_job_logs": operations.tail_job_logs,
     "tail_job_error_logs": operations.tail_job_error_logs,
     "log_search": operations.log_search,
