@@ -88,7 +88,8 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.concat(_keys(0), _keys(1))).alias("key"))
     shorter = F.char_length("word") < F.char_length("near")
     once = shorter | ((F.char_length("word") == F.char_length("near")) & (F.col("word") < F.col("near")))
-    met = chunks.join(grams, "key").where(once & (F.levenshtein("word", "near", 1) == 1))
+    # Spark takes the keys for as small as the table of words, and would send all of them to the driver to broadcast them.
+    met = chunks.join(grams.hint("merge"), "key").where(once & (F.levenshtein("word", "near", 1) == 1))
     # A pair meets more than once where letters repeat, as in "aab" and "aaab".
     pairs = met.select("word", "n", "near", "near_n").distinct()
     return pairs.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))))

@@ -8,6 +8,8 @@ import pytest
 
 from ledgerwatch.llm import spelling
 
+from ..test_plans import _plan
+
 
 def edits(word: str, letters: str) -> set[str]:
     cuts = [(word[:k], word[k:]) for k in range(len(word) + 1)]
@@ -53,3 +55,9 @@ def test_words_are_counted_over_whole_texts(spark, odd_docs, monkeypatch):
 
 def test_empty_tables_give_no_variants(spark):
     assert spelling.spelling_variants(spelling.count_words(spark.createDataFrame([], "doc_id long, text string"))).collect() == []
+
+
+def test_keys_of_words_are_not_broadcast(spark, tmp_path):
+    path = str(tmp_path / "words")
+    spark.createDataFrame([("shorter", 5), ("shortr", 5)], "word string, n long").write.parquet(path)
+    assert "Broadcast" not in _plan(spelling.near_words(spark.read.parquet(path)))
