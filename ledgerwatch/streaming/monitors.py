@@ -32,6 +32,7 @@ from ..operators import gaps
 from ..operators.failures import FAILURE_TYPES
 from ..operators.logs import TAIL_LINES
 from ..operators.nft import PENDING_STATES, PROCESSED_STATES
+from ..session import spread
 from .sinks import exists, latest_per_key, read_batches, touched_partitions, upsert_partitions, write_batch
 
 BLOCK_RANGE = 1 << 20  # blocks per partition folder of the compacted ledger tables
@@ -264,7 +265,7 @@ def read_gap_monitor(spark: SparkSession, output_path: str, chains: DataFrame) -
 
 
 def _sum_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("chain", "day", "hour", "block_number").agg(F.sum("n").alias("n"))
+    return spread(rows, "chain", "hour", "block_number").groupBy("chain", "day", "hour", "block_number").agg(F.sum("n").alias("n"))
 
 
 def start_ingest_rate_hourly(scan_state: DataFrame, target_path: str, checkpoint_path: str, trigger=None) -> StreamingQuery:
@@ -276,16 +277,12 @@ def start_ingest_rate_hourly(scan_state: DataFrame, target_path: str, checkpoint
     stage_path = f"{checkpoint_path}/staged"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = (
-            batch.where(F.col("ts_ms").isNotNull())
-            .select(
-                "chain",
-                F.floor(F.col("ts_ms") / F.lit(MS_PER_DAY)).cast("long").alias("day"),
-                utc_hour(F.col("ts_ms")).alias("hour"),
-                "block_number",
-            )
-            .groupBy("chain", "day", "hour", "block_number")
-            .agg(F.count(F.lit(1)).alias("n"))
+        counts = batch.where(F.col("ts_ms").isNotNull()).select(
+            "chain",
+            F.floor(F.col("ts_ms") / F.lit(MS_PER_DAY)).cast("long").alias("day"),
+            utc_hour(F.col("ts_ms")).alias("hour"),
+            "block_number",
+            F.lit(1).cast("long").alias("n"),
         )
         upsert_partitions(counts, target_path, stage_path, batch_id, ["chain", "day"], _sum_copies)
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..session import tasks_for
 
 NAMED_FOLDERS = 2000
 
@@ -94,9 +95,10 @@ def upsert_partitions(
             current = spark.read.schema(batch.schema).parquet(target_path).select(*batch.columns)
             rows = touched_partitions(current, touched, partition_cols).unionByName(batch)
         combine(rows).write.mode("overwrite").parquet(stage)
-    # Rebalance by the partition columns: one file per touched folder, while adaptive execution
-    # still splits a folder that holds far more rows than the others.
-    staged = spark.read.schema(batch.schema).parquet(stage).hint("rebalance", *partition_cols)
+    # In order of the partition columns, a folder has one file, or a few where it holds more rows than a task sorts.
+    staged = spark.read.schema(batch.schema).parquet(stage)
+    others = [name for name in batch.columns if name not in partition_cols]
+    staged = staged.repartitionByRange(tasks_for(staged), *partition_cols, *others)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
