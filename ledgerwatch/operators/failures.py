@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
+from ..session import spread
 from .gaps import LOOKBACK_MS, newest_times
 
 FAILURE_TYPES = (2, 5, 14, 25)  # event codes of the log that mean a block failed
@@ -42,6 +43,11 @@ def recent_failure_events(
     )
 
 
+def _stored_blocks(scan_state: DataFrame) -> DataFrame:
+    """The key of every ledger row with a block number, repeats kept, spread by block."""
+    return spread(scan_state.where(F.col("block_number").isNotNull()).select(*KEY), *KEY)
+
+
 def unresolved_failures(scan_failures: DataFrame, scan_state: DataFrame) -> DataFrame:
     """Failed blocks never stored: failure count, last failure time and its reason.
 
@@ -51,7 +57,7 @@ def unresolved_failures(scan_failures: DataFrame, scan_state: DataFrame) -> Data
     stored = scan_state.where(F.col("block_number").isNotNull()).select(*KEY).distinct()
     latest = F.max(F.struct(F.col("ts_ms"), F.col("reason").isNotNull(), F.col("reason")))
     return (
-        scan_failures.join(stored, KEY, "left_anti")
+        scan_failures.join(_stored_blocks(scan_state), KEY, "left_anti")
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("failures"), latest.alias("_last"))
         .select(*KEY, "failures", F.col("_last.ts_ms").alias("last_failure_ms"), F.col("_last.reason").alias("last_reason"))
