@@ -54,7 +54,6 @@ def unresolved_failures(scan_failures: DataFrame, scan_state: DataFrame) -> Data
     On equal last times the greatest reason wins, NULL reasons last.
     Output: chain, block_number, failures, last_failure_ms, last_reason.
     """
-    stored = scan_state.where(F.col("block_number").isNotNull()).select(*KEY).distinct()
     latest = F.max(F.struct(F.col("ts_ms"), F.col("reason").isNotNull(), F.col("reason")))
     return (
         scan_failures.join(_stored_blocks(scan_state), KEY, "left_anti")
@@ -80,7 +79,7 @@ def failure_log_reconcile(
     counts = logged.unionByName(tabled).groupBy(*KEY).agg(
         F.sum("_l").cast("long").alias("log_failures"), F.sum("_f").cast("long").alias("failure_rows")
     )
-    stored = scan_state.where(F.col("block_number").isNotNull()).select(*KEY).distinct().withColumn("_s", F.lit(True))
+    stored = _stored_blocks(scan_state).distinct().withColumn("_s", F.lit(True))
     source = (
         F.when((F.col("log_failures") > 0) & (F.col("failure_rows") > 0), F.lit("both"))
         .when(F.col("log_failures") > 0, F.lit("log_only"))
