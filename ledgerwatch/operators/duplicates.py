@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
-from ..session import stored
+from ..session import spread, stored
 
 KEY = ["chain", "block_number"]
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows with a block number, spread by block."""
+    return spread(rows.where(F.col("block_number").isNotNull()), *KEY)
+
+
 def block_copies(scan_state: DataFrame) -> DataFrame:
     """Rows per stored (chain, block_number), NULL block numbers left out.  Output: chain, block_number, copies."""
     return scan_state.where(F.col("block_number").isNotNull()).groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies"))
@@ -96,7 +101,7 @@ def merge_ledger(base: DataFrame, batch: DataFrame) -> DataFrame:
     are skipped.  Merging the same batch again changes nothing.  Output: chain, block_number, ts_ms.
     """
     rows = base.select("chain", "block_number", "ts_ms").unionByName(batch.select("chain", "block_number", "ts_ms"))
-    return rows.where(F.col("block_number").isNotNull()).groupBy(*KEY).agg(F.min("ts_ms").alias("ts_ms"))
+    return _numbered(rows).groupBy(*KEY).agg(F.min("ts_ms").alias("ts_ms"))
 
 
 def duplicate_summary_daily(scan_state: DataFrame) -> DataFrame:
