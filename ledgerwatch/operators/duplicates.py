@@ -111,7 +111,7 @@ def duplicate_summary_daily(scan_state: DataFrame) -> DataFrame:
     Output: chain, day, dup_blocks, extra_copies, same_ts_blocks.
     """
     per_block = (
-        scan_state.where(F.col("block_number").isNotNull())
+        _numbered(scan_state.select(*KEY, "ts_ms"))
         .groupBy(*KEY)
         .agg(
             F.count(F.lit(1)).alias("rows"),
