@@ -23,7 +23,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 def block_copies(scan_state: DataFrame) -> DataFrame:
     """Rows per stored (chain, block_number), NULL block numbers left out.  Output: chain, block_number, copies."""
-    return scan_state.where(F.col("block_number").isNotNull()).groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies"))
+    return _numbered(scan_state.select(*KEY)).groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicates_check(scan_state: DataFrame, scan_log: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def ledger_dedup_compaction(scan_state: DataFrame) -> DataFrame:
     Output: chain, block_number, first_ts_ms, copies.
     """
     return (
-        scan_state.where(F.col("block_number").isNotNull())
+        _numbered(scan_state.select(*KEY, "ts_ms"))
         .groupBy(*KEY)
         .agg(F.min("ts_ms").alias("first_ts_ms"), F.count(F.lit(1)).alias("copies"))
     )
