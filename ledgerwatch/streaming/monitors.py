@@ -172,13 +172,13 @@ def read_compacted_ledger(spark: SparkSession, target_path: str) -> DataFrame:
 
 def _window_rows(rows: DataFrame, lookback_ms: int) -> DataFrame:
     """Blocks (newest time per block) inside each chain's lookback window, anchored on its newest block."""
-    per_block = rows.groupBy("chain", "block_number").agg(F.max("ts_ms").alias("ts_ms"))
-    newest = per_block.groupBy("chain").agg(F.max("ts_ms").alias("_newest"))
-    return (
-        per_block.join(newest, "chain")
+    newest = rows.groupBy("chain").agg(F.max("ts_ms").alias("_newest"))
+    recent = (
+        rows.join(F.broadcast(newest), "chain")
         .where(F.col("ts_ms") > F.col("_newest") - F.lit(lookback_ms))
         .select("chain", "block_number", "ts_ms")
     )
+    return recent.groupBy("chain", "block_number").agg(F.max("ts_ms").alias("ts_ms"))
 
 
 def _max_tip(rows: DataFrame) -> DataFrame:
