@@ -130,16 +130,17 @@ def read_nft_progress(spark: SparkSession, output_path: str, chains: DataFrame)
 
 
 def _compact_min(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("chain", "block_range", "block_number").agg(F.min("ts_ms").alias("ts_ms"))
+    return spread(rows, "chain", "block_number").groupBy("chain", "block_range", "block_number").agg(F.min("ts_ms").alias("ts_ms"))
 
 
 def _compact_max(rows: DataFrame) -> DataFrame:
     return rows.groupBy("chain", "block_range", "block_number").agg(F.max("ts_ms").alias("ts_ms"))
 
 
-def _ledger_keys(batch: DataFrame, keep: str) -> DataFrame:
-    rows = batch.where(F.col("block_number").isNotNull()).withColumn("block_range", _block_range())
-    return (_compact_min if keep == "min" else _compact_max)(rows)
+def _numbered(batch: DataFrame) -> DataFrame:
+    """The batch's rows with a block number, repeats kept: the merge into a table combines them."""
+    rows = batch.where(F.col("block_number").isNotNull())
+    return rows.select("chain", _block_range().alias("block_range"), "block_number", "ts_ms")
 
 
 def start_ledger_compaction(scan_state: DataFrame, target_path: str, checkpoint_path: str, trigger=None) -> StreamingQuery:
@@ -152,8 +153,7 @@ def start_ledger_compaction(scan_state: DataFrame, target_path: str, checkpoint_
     stage_path = f"{checkpoint_path}/staged"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keys = _ledger_keys(batch, "min")
-        upsert_partitions(keys, target_path, stage_path, batch_id, ["chain", "block_range"], _compact_min)
+        upsert_partitions(_numbered(batch), target_path, stage_path, batch_id, ["chain", "block_range"], _compact_min)
 
     writer = scan_state.select("chain", "block_number", "ts_ms").writeStream.foreachBatch(merge)
     return _start(writer, checkpoint_path, trigger, "ledger_compaction")
@@ -216,7 +216,7 @@ def start_gap_monitor(
     staged = f"{checkpoint_path}/staged"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        keys = _ledger_keys(batch, "max").persist()
+        keys = _compact_max(spread(_numbered(batch), "chain", "block_number")).persist()
         try:
             spark = batch.sparkSession
             upsert_partitions(keys, blocks_path, f"{staged}/blocks", batch_id, ["chain", "block_range"], _compact_max)

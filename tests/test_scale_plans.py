@@ -9,7 +9,10 @@ import re
 
 import pytest
 
+from ledgerwatch import session
+from ledgerwatch.operators import duplicates, failures
 from ledgerwatch.plans import archive, ledger, report
+from ledgerwatch.streaming.sinks import upsert_partitions
 
 from .test_plans import _plan
 
@@ -39,3 +42,30 @@ def test_rows_are_combined_before_a_shuffle_by_a_hot_key(spark, sf001, low_broad
     lines = _plan(query(spark, sf001)).splitlines()
     loose = [below for line, below in zip(lines, lines[1:]) if ONE_HOT_KEY.search(line) and not FEW_ROWS.search(below)]
     assert not loose, loose
+
+
+LEDGER = "chain string, block_number long, ts_ms long"
+BY_BLOCK = {
+    "duplicates": lambda rows: duplicates.block_copies(rows),
+    "compaction": lambda rows: duplicates.ledger_dedup_compaction(rows),
+    "merge": lambda rows: duplicates.merge_ledger(rows, rows.limit(0)),
+    "daily summary": lambda rows: duplicates.duplicate_summary_daily(rows),
+    "unresolved": lambda rows: failures.unresolved_failures(rows.selectExpr("*", "'x' as reason"), rows),
+    "reconcile": lambda rows: failures.failure_log_reconcile(rows.selectExpr("*", "2 as type"), rows, rows),
+}
+
+
+@pytest.mark.parametrize("name", BY_BLOCK)
+def test_tasks_that_group_blocks_follow_the_number_of_rows(spark, monkeypatch, name):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    rows = spark.createDataFrame([("c", k, k) for k in range(400)], LEDGER)
+    assert re.search(r"hashpartitioning\(chain#\d+, block_number#\d+L, 40\)", _plan(BY_BLOCK[name](rows)))
+
+
+def test_a_large_folder_is_written_by_several_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    rows = spark.createDataFrame([("c", k, k) for k in range(400)], LEDGER)
+    target = str(tmp_path / "target")
+    upsert_partitions(rows, target, str(tmp_path / "staged"), 0, ["chain"], lambda merged: merged)
+    assert len(list((tmp_path / "target" / "chain=c").glob("*.parquet"))) > 1
+    assert spark.read.parquet(target).distinct().count() == 400
