@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.sequence import rows_in_ranges
 from ledgerwatch.operators import gaps
 from ledgerwatch.plans import jobs
+from ledgerwatch.session import stored
 
 from .conftest import normalise
 from .repair_model import python_repair
@@ -96,6 +97,49 @@ def test_repair_until_clean_matches_python_model(spark):
     assert want["a"][0] >= 2
 
 
+def test_repair_reads_the_ledger_no_more_often_for_more_rounds(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def passes(holes: int) -> tuple[float, int]:
+        rows = [("a", b, DAY) for b in range(200) if b % 10 or not 0 < b <= 10 * holes]
+
+        def count(row):
+            read.add(1)
+            return row
+
+        ledger = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(count), LEDGER_SCHEMA)
+        before = read.value
+        upstream = _full_upstream(spark, rows, {"a": DAY})
+        got = jobs.repair_until_clean(spark, spark.createDataFrame([("a",)], "chain string"), ledger, lambda plan: upstream, tolerance=5).first()
+        return (read.value - before) / len(rows), got.rounds
+
+    (few, two), (many, six) = passes(2), passes(6)
+    assert (two, six) == (2, 6)
+    assert many == few
+
+
+@settings(max_examples=2, deadline=None)
+@given(
+    held=st.sets(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30)), min_size=4),
+    offered=st.dictionaries(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30)), st.sampled_from([None, 1, 8, 12]), min_size=10),
+)
+def test_open_gaps_follow_partial_repairs(spark, held, offered):
+    """Upstreams that hold some of the blocks, with times that move the window: the same plans as from the whole ledger."""
+    rows = [(c, b, 5 + b % 5) for c, b in held]
+    chains = spark.createDataFrame([("a",), ("b",)], "chain string")
+    upstream = spark.createDataFrame([(c, b, ts) for (c, b), ts in offered.items()], LEDGER_SCHEMA)
+    found = gaps.open_gaps(spark.createDataFrame(rows, LEDGER_SCHEMA), 6)
+    for _ in range(3):
+        left = stored(found, "left")
+        plan = stored(gaps.plan_open_gaps(left, 6, 2), "plan")
+        whole = gaps.backfill_plan(chains, spark.createDataFrame(rows, LEDGER_SCHEMA), 6, 2)
+        gained = [row.chain for row in left.select("chain").distinct().collect()]
+        assert normalise(plan.collect()) == normalise(row for row in whole.collect() if row.chain in gained)
+        added = stored(gaps.planned_rows(upstream, plan), "added")
+        rows += [tuple(row) for row in added.collect()]
+        found = gaps.remaining_gaps(left, plan, added)
+
+
 def test_run_backfill_writes_a_new_copy_and_restarts_cleanly(spark):
     rows = [("a", b, DAY) for b in range(0, 30) if b not in (5, 6)]
     ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
