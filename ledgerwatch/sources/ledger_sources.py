@@ -15,23 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import stored
+from ..session import fresh_location
 from .schemas import SCHEMAS
 from .tables import conform
 
 SOURCE_TABLES = ("scan_state", "scan_log", "nft_tokens")
 READERS = 16  # sources whose files are listed and checked at the same time
+JOB_SOURCES = 16  # sources that one job copies
+WRITERS = 4  # such jobs at the same time
 
 
 def _without_chain(name: str) -> T.StructType:
     return T.StructType([f for f in SCHEMAS[name].fields if f.name != "chain"])
 
 
-def read_chain_sources(spark: SparkSession, sources: Mapping[str, str], name: str = "scan_state") -> DataFrame:
-    """Union table ``name`` read from one Parquet location per chain, tagging each row's chain.
-
-    A source that cannot be read or whose schema does not match fails the whole read.
-    """
+def _read_each(spark: SparkSession, sources: Mapping[str, str], name: str) -> list[DataFrame]:
+    """Table ``name`` of each chain, with the declared columns."""
     if not sources:
         raise ValueError("no sources given")
     columns = SCHEMAS[name].fieldNames()
@@ -42,13 +41,24 @@ def read_chain_sources(spark: SparkSession, sources: Mapping[str, str], name: st
         return rows.withColumn("chain", F.lit(chain)).select(*columns)
 
     with ThreadPoolExecutor(READERS) as pool:
-        parts = list(pool.map(read, sources.items()))
+        return list(pool.map(read, sources.items()))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     # Pairs first: with thousands of sources, a chain of unions would be analysed again at each link.
     while len(parts) > 1:
         parts = [a.union(b) for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) & ~1 :]
     return parts[0]
 
 
+def read_chain_sources(spark: SparkSession, sources: Mapping[str, str], name: str = "scan_state") -> DataFrame:
+    """Union table ``name`` read from one Parquet location per chain, tagging each row's chain.
+
+    A source that cannot be read or whose schema does not match fails the whole read.
+    """
+    return _union(_read_each(spark, sources, name))
+
+
 def load_chain_sources(spark: SparkSession, sources: Mapping[str, Mapping[str, str]]) -> dict[str, DataFrame]:
     """Copy every chain's own tables into one shared table per kind, and return those tables.
 
@@ -58,9 +68,16 @@ def load_chain_sources(spark: SparkSession, sources: Mapping[str, Mapping[str, s
     holds rows of one chain, a filter on chain still skips the other files.  A source that is missing, unreadable
     or of another schema fails the run before anything is written.  Each run writes new tables under the
     shared work folder, so a stopped run leaves nothing behind that a later one would read.
+
+    Every task reports figures for each source of its job to the driver.  So a job copies ``JOB_SOURCES``
+    sources at most; in a single job these reports would grow with the square of the number of sources.
     """
-    read = {name: read_chain_sources(spark, {chain: tables[name] for chain, tables in sources.items()}, name) for name in SOURCE_TABLES}
-    return {name: stored(rows, f"loaded-{name}") for name, rows in read.items()}
+    read = {name: _read_each(spark, {chain: tables[name] for chain, tables in sources.items()}, name) for name in SOURCE_TABLES}
+    paths = {name: fresh_location(spark, f"loaded-{name}") for name in SOURCE_TABLES}
+    jobs = [(parts[k : k + JOB_SOURCES], f"{paths[name]}/{k}") for name, parts in read.items() for k in range(0, len(parts), JOB_SOURCES)]
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(lambda job: _union(job[0]).write.parquet(job[1]), jobs))
+    return {name: spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(path) for name, path in paths.items()}
 
 
 def arrival_report(chains: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql.utils import AnalysisException
@@ -42,6 +43,17 @@ def test_every_chain_arrives_from_its_own_source(spark):
     assert found["Ion", "scan_state"] == (1, 0, 9, 9) and found["ion", "scan_state"] == found["Ion", "nft_tokens"] == (0, 0, None, None)
 
 
+def test_no_job_copies_more_than_a_few_sources(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "one")
+    source = _sources(spark, {"any": [(1, 1), (2, None)]})["any"]
+    spark.read.parquet(source["scan_state"]).coalesce(1).write.parquet(path)
+    chains = [f"chain-{k}" for k in range(40)]
+    tables = ledger_sources.load_chain_sources(spark, {chain: source | {"scan_state": path} for chain in chains})
+    assert sorted(map(tuple, tables["scan_state"].select("chain", "block_number").collect())) == sorted((chain, b) for chain in chains for b in (1, 2))
+    written = Counter(os.path.dirname(file) for file in tables["scan_state"].inputFiles())
+    assert sum(written.values()) == 40 and max(written.values()) <= 16
+
+
 def test_a_missing_source_fails_the_run(spark):
     sources = _sources(spark, {"a": [(1, 1)], "b": []})
     missing = sources["b"] | {"scan_log": sources["b"]["scan_log"] + "-gone"}
