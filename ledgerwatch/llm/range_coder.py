@@ -40,7 +40,7 @@ class _Predictor:
     def __init__(self, size: int, lanes: int):
         self.size = size
         # An entry holds the guessed id and, in its last two bits, how far it is trusted.
-        self.one, self.two = np.zeros(size, np.int64), np.zeros(_PAIRS, np.int64)
+        self.one, self.two = np.zeros(size, np.int32), np.zeros(_PAIRS, np.int32)
         self.right = np.ones((3, 2 * (_TRUST + 1) ** 2))  # by state of trust: order 2, order 1, neither
         self.counts = np.zeros(size + 1, np.int64)
         self.steps, self.recent = 0, []
@@ -74,21 +74,21 @@ class _Predictor:
 
     def predict(self) -> None:
         self.pair = (self.last * 0x9E3779B1 + self.before * 0x85EBCA6B >> 7) & (_PAIRS - 1)
-        self.entry_one, self.entry_two = self.one.take(self.last), self.two.take(self.pair)
+        self.entry_one, self.entry_two = self.one[self.last], self.two[self.pair]
         self.guess_one, self.guess_two = self.entry_one >> 2, self.entry_two >> 2
         self.state = ((self.entry_two & _TRUST) << 3) | ((self.entry_one & _TRUST) << 1) | (self.guess_one == self.guess_two)
-        self.end_two, self.end_one = self.end_two_of.take(self.state), self.end_one_of.take(self.state)
+        self.end_two, self.end_one = self.end_two_of[self.state], self.end_one_of[self.state]
         self.rest = _TOTAL - self.end_one
 
     def interval(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id in the mixture."""
-        bounds = self.bounds.take(ids)
+        bounds = self.bounds[ids]
         low = ((bounds >> _TOTAL_BITS) * self.rest >> _SHARE_BITS) + self.end_one
         high = ((bounds & _TOTAL - 1) * self.rest >> _SHARE_BITS) + self.end_one
-        for hit, start, end in ((by_one, self.end_two, self.end_one), (by_two, None, self.end_two)):
-            k = np.flatnonzero(hit)
-            low[k] = 0 if start is None else start[k]
-            high[k] = end[k]
+        np.copyto(low, self.end_two, where=by_one)
+        np.copyto(high, self.end_one, where=by_one)
+        np.copyto(low, 0, where=by_two)
+        np.copyto(high, self.end_two, where=by_two)
         return low, high - low
 
     def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
@@ -106,11 +106,11 @@ class _Predictor:
             self._share()
 
     def _teach(self, ids: np.ndarray) -> None:
+        ids = ids.astype(np.int32)
+        fresh = ids << 2
         for table, place, entry, guess in ((self.one, self.last, self.entry_one, self.guess_one), (self.two, self.pair, self.entry_two, self.guess_two)):
-            trusted = (entry & _TRUST) > 0
-            new = np.where(trusted, entry - 1, ids << 2)
-            same = np.flatnonzero(guess == ids)
-            new[same] = np.minimum(entry[same] + 1, entry[same] | _TRUST)
+            new = np.where(entry & _TRUST, entry - 1, fresh)
+            np.copyto(new, np.minimum(entry + 1, entry | _TRUST), where=guess == ids)
             table[place] = new
 
 
@@ -140,14 +140,14 @@ def encode_block(ids: np.ndarray) -> bytes:
         by_two = row == model.guess_two
         by_one = (row == model.guess_one) & ~by_two
         start, share = model.interval(row, by_two, by_one)
-        unseen.append(row[(model.counts[row] == 0) & ~by_two & ~by_one])
+        unseen.append(row[(model.counts[row] == 0) & ~(by_two | by_one)])
         unit = width >> _TOTAL_BITS
         low += start * unit
         width = share * unit
-        carry = np.flatnonzero(low > _REGISTER_MASK)
+        carry = (low > _REGISTER_MASK).nonzero()[0]
         digits[carry, used[carry] - 1] += 1  # may overflow for now
         low[carry] &= _REGISTER_MASK
-        full = np.flatnonzero(width < _TOTAL)
+        full = (width < _TOTAL).nonzero()[0]
         digits[full, used[full]] = low[full] >> _LOW_BITS
         used[full] += 1
         low[full] = (low[full] & _LOW_MASK) << _DIGIT_BITS
@@ -199,17 +199,16 @@ def _decode(words: np.ndarray, n: int, lanes: int, size: int, n_rare: int, n_dig
         by_two = slot < model.end_two
         by_one = (slot < model.end_one) & ~by_two
         share = (((np.maximum(slot - model.end_one, 0) + 1 << _SHARE_BITS) - 1) / model.rest).astype(np.int64)
-        row = model.owner.take(share)
+        row = model.owner[share]
         start, part = model.interval(row, by_two, by_one)
-        for hit, guess in ((by_one, model.guess_one), (by_two, model.guess_two)):
-            k = np.flatnonzero(hit)
-            row[k] = guess[k]
-        new = np.flatnonzero(row == size)
+        np.copyto(row, model.guess_one, where=by_one)
+        np.copyto(row, model.guess_two, where=by_two)
+        new = (row == size).nonzero()[0]
         row[new] = rare[taken : taken + len(new)]
         taken += len(new)
         code -= start * unit
         width = part * unit
-        full = np.flatnonzero(width < _TOTAL)
+        full = (width < _TOTAL).nonzero()[0]
         code[full] = (code[full] << _DIGIT_BITS) | incoming[place[full]]
         place[full] += 1
         width[full] <<= _DIGIT_BITS

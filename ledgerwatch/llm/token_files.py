@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,16 +23,18 @@ from ledgerwatch.llm.range_coder import decode_block, encode_block
 from ledgerwatch.llm.tokens import ID_BYTES, encoder
 
 BLOCK_IDS = 1 << 20
-ENCODE_TEXTS = 500
+ENCODE_BYTES = 4 << 20
 
 
 def encoded_texts(batch: pa.RecordBatch, column: str, tokenizer_path: str, end_id: int) -> Iterator[tuple[int, bytes]]:
-    """(row, ids with the end id) for each text, encoded a few hundred at a time."""
+    """(row, ids with the end id) for each text; some megabytes of texts are encoded at a time."""
     end = np.array([end_id], "<u4").tobytes()
-    for first in range(0, batch.num_rows, ENCODE_TEXTS):
-        texts = [text or "" for text in batch.column(column).slice(first, ENCODE_TEXTS).to_pylist()]
-        for k, ids in enumerate(encoder(tokenizer_path).encode(texts)):
-            yield first + k, ids + end
+    texts = pc.fill_null(batch.column(column), "")
+    groups = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // ENCODE_BYTES
+    firsts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
+    for first, after in zip(firsts, firsts[1:]):
+        for k, ids in enumerate(encoder(tokenizer_path).encode(texts.slice(first, after - first)), first):
+            yield k, ids + end
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", block_ids: int = BLOCK_IDS) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerwatch.llm import lengths, packing, range_coder, token_files
@@ -29,6 +30,15 @@ def test_words_encode_like_whole_texts(tokenizer, whole):
         assert [np.frombuffer(ids, "<u4").tolist() + [2] for ids in encoder.encode(TEXTS)] == list(map(whole, TEXTS))
 
 
+def test_words_with_marks_and_accents_encode_like_whole_texts(tokenizer, whole):
+    rng = np.random.default_rng(3)
+    parts = ["ab", "The", "é", "ß", "Ÿ", "ʯ", "×", "ж", "漢", "7", ".", ",", "'", "'s", "$$", ")", "\x7f", "\n", " "]  # made-up words
+    texts = ["".join(parts[k] for k in rng.choice(len(parts), 40)) for _ in range(300)] + ["".join(rng.choice(parts[:6], 5)) + end for end in (".", "),", " x;\ny", "")]
+    words = [" ".join("".join(rng.choice(parts[:17], 4)) for _ in range(500))]
+    found = TextEncoder(tokenizer).encode(pa.array(texts + words))
+    assert [np.frombuffer(ids, "<u4").tolist() + [2] for ids in found] == list(map(whole, texts + words))
+
+
 @pytest.mark.parametrize("size", [0, 1, 63, 129, 5000, 40_000])
 def test_coder_round_trip(size):
     rng = np.random.default_rng(size)
