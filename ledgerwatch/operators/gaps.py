gap_ranges: find the ends of all runs with one shuffle of the ledger

Symptom: gap_ranges shuffled about eight times the ledger's size and read the ledger four times.
Evidence: over 7.0 million ledger rows (50 MB) it wrote 388 MB and read 605 MB of shuffle data, read 28.2 million rows and used 1842 CPU seconds a GB; the plan grouped the blocks by key four times and joined them to their neighbours in six sort-merge joins.
Fix: each stored block also names the block after it, and one grouping tells for both whether they are stored and follow a stored block; only the ends of runs go on to the lookup of the next stored block.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1650 -> 247 s, shuffle 5.41 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.25 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 739 -> 772 MB; at 6 GB of input CPU 8702 -> 903 s, shuffle 35.38 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 1.50 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 671 -> 805 MB; with hot keys, at 1 GB of input CPU 1642 -> 251 s, shuffle 5.41 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 739 -> 772 MB.

@@ -61,7 +61,13 @@ def _stored_rows(scan_state: DataFrame) -> DataFrame:
 
 
 def _present_keys(scan_state: DataFrame) -> DataFrame:
-    return _stored_rows(scan_state).distinct()
+    """Each stored block and each block right after one, once, with whether it is ``stored`` and ``follows`` a stored one.
+
+    Both are told in one grouping, which combines repeats and neighbours before the shuffle.
+    """
+    steps = _stored_rows(scan_state).withColumn("_step", F.explode(F.array(F.lit(0), F.lit(1))))
+    keys = steps.groupBy("chain", (F.col("block_number") + F.col("_step")).alias("block_number"))
+    return keys.agg((F.min("_step") == 0).alias("stored"), (F.max("_step") == 1).alias("follows"))
 
 
 def gap_starts(scan_state: DataFrame, lookback_ms: int | None = LOOKBACK_MS) -> DataFrame:
@@ -316,13 +322,10 @@ def gap_ranges(scan_state: DataFrame) -> DataFrame:
     Output: chain, gap_from, gap_to (inclusive), missing_blocks.
     """
     keys = _present_keys(scan_state)
-    shifted_up = keys.select("chain", (F.col("block_number") + 1).alias("block_number"))
-    shifted_down = keys.select("chain", (F.col("block_number") - 1).alias("block_number"))
-    # b + 1 absent: a gap starts there (unless b is the tip).  b - 1 absent: a run starts at b.
-    gap_open = shifted_up.join(keys, ["chain", "block_number"], "left_anti")
-    run_start = shifted_down.join(keys, ["chain", "block_number"], "left_anti").select(
-        "chain", (F.col("block_number") + 1).alias("block_number")
-    )
+    # A run of stored blocks starts where none comes before; a gap (or the end of the chain) where one does.
+    edges = stored(keys.where(F.col("stored") != F.col("follows")), "run-edges")
+    gap_open = edges.where("follows").select("chain", "block_number")
+    run_start = edges.where("stored").select("chain", "block_number")
     found = next_greater(gap_open, run_start, ["chain"], "block_number", out_key="_next")
     return found.where(F.col("_next").isNotNull()).select(
         "chain",

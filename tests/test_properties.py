@@ -82,6 +82,13 @@ def test_gap_ranges_on_a_hot_chain_across_buckets(spark):
     assert normalise(got.collect()) == normalise(want)
 
 
+def test_gap_ranges_with_repeats_and_missing_values(spark):
+    rows = [("a", b, None) for b in (-3, -3, -1, 4, 4, 4, 5)] + [("a", None, 1), (None, 1, 1), (None, 9, 1), ("one", 7, 7), ("one", 7, 8), ("none", None, 1)]
+    got = gaps.gap_ranges(spark.createDataFrame(rows, SCHEMA))
+    assert normalise(got.collect()) == normalise([("a", -2, -2, 1), ("a", 0, 3, 4)])
+    assert gaps.gap_ranges(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     rows = _skewed_ledger(11)
     base = spark.createDataFrame(rows, SCHEMA)

@@ -10,8 +10,9 @@ import re
 import pytest
 
 from ledgerwatch import session
-from ledgerwatch.operators import duplicates, failures
+from ledgerwatch.operators import duplicates, failures, gaps
 from ledgerwatch.plans import archive, ledger, report
+from ledgerwatch.sources.tables import Tables
 from ledgerwatch.streaming.sinks import upsert_partitions
 
 from .test_plans import _plan
@@ -69,3 +70,9 @@ def test_a_large_folder_is_written_by_several_tasks(spark, monkeypatch, tmp_path
     upsert_partitions(rows, target, str(tmp_path / "staged"), 0, ["chain"], lambda merged: merged)
     assert len(list((tmp_path / "target" / "chain=c").glob("*.parquet"))) > 1
     assert spark.read.parquet(target).distinct().count() == 400
+
+
+def test_gaps_are_found_with_one_shuffle_of_the_ledger(spark, tiny):
+    assert "scan_state" not in _plan(ledger.gap_ranges(spark, tiny))  # only the stored ends of runs are looked up
+    plan = _plan(gaps._present_keys(Tables(spark, tiny).scan_state))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
