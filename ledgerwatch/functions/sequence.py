gap_incident_report: join backward lookups by the rows' own keys

Symptom: gap_incident_report shuffled its failed blocks and NFT blocks again after it had already grouped them by block.
Evidence: on 84 MB of tables it wrote 84 MB and read 97 MB of shuffle data and took 238 CPU seconds a GB; previous_smaller looked rows up by a negated key and joined the answers by it too, so rows grouped by block had to move twice more.
Fix: previous_smaller still looks negated keys up, but joins the answers by the key itself, so grouped rows stay where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1793 -> 426 s, shuffle 5.74 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.87 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 739 -> 772 MB; at 6 GB of input CPU 8994 -> 1475 s, shuffle 37.58 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 5.23 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 671 -> 805 MB; with hot keys, at 1 GB of input CPU 1741 -> 421 s, shuffle 5.74 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.87 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 739 -> 772 MB.

@@ -53,6 +53,18 @@ def next_greater(
     carry = list(carry)
     out_key = out_key or f"next_{key}"
     out_carry = list(out_carry) if out_carry is not None else [f"next_{c}" for c in carry]
+    answers = _smallest_above(_distinct_keys(probes, by, key), targets, by, key, carry, out_key, out_carry, bucket_bits)
+    return probes.join(answers, by + [key], "left")
+
+
+def _distinct_keys(rows: DataFrame, by: list[str], key: str) -> DataFrame:
+    return rows.where(F.col(key).isNotNull()).select(*by, key).distinct()
+
+
+def _smallest_above(
+    keys: DataFrame, targets: DataFrame, by: list[str], key: str, carry: list[str], out_key: str, out_carry: list[str], bucket_bits: int
+) -> DataFrame:
+    """:func:`next_greater` for distinct keys.  Output: ``by``, ``key``, ``out_key`` and ``out_carry``."""
     fields = [F.col(key).alias("k")] + [F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]
     tgt = (
         targets.where(F.col(key).isNotNull())
@@ -61,7 +73,6 @@ def next_greater(
         .withColumn("_t", F.lit(1))
     )
     null_v = F.lit(None).cast(tgt.schema["_v"].dataType)
-    keys = probes.where(F.col(key).isNotNull()).select(*by, key).distinct()
     prb = keys.withColumn("_v", null_v).withColumn("_b", _bucket(key, bucket_bits)).withColumn("_t", F.lit(0))
 
     # Level 1: within a bucket, scanning keys downwards, the running minimum of the targets seen
@@ -92,8 +103,7 @@ def next_greater(
     picked = [F.col("_n.k").alias(out_key)] + [
         F.col(f"_n.c{i}").alias(name) for i, name in enumerate(out_carry)
     ]
-    answers = answers.select(*by, key, *picked)
-    return probes.join(answers, by + [key], "left")
+    return answers.select(*by, key, *picked)
 
 
 def previous_smaller(
@@ -107,15 +117,21 @@ def previous_smaller(
     out_carry: Sequence[str] | None = None,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
-    """Backward as-of lookup: the target with the greatest key strictly below each probe's key."""
+    """Backward as-of lookup: the target with the greatest key strictly below each probe's key.
+
+    It looks up negated keys, but the answers are joined to ``probes`` by the keys themselves: rows that
+    are already grouped by them are not shuffled again.
+    """
+    by = list(by)
     carry = list(carry)
     out_key = out_key or f"prev_{key}"
     out_carry = list(out_carry) if out_carry is not None else [f"prev_{c}" for c in carry]
     neg = "_neg_key"
-    p = probes.withColumn(neg, -F.col(key))
+    keys = _distinct_keys(probes, by, key).select(*by, (-F.col(key)).alias(neg))
     t = targets.select(*by, (-F.col(key)).alias(neg), *carry)
-    res = next_greater(p, t, by, neg, carry, out_key="_neg_out", out_carry=out_carry, bucket_bits=bucket_bits)
-    return res.withColumn(out_key, -F.col("_neg_out")).drop(neg, "_neg_out")
+    answers = _smallest_above(keys, t, by, neg, carry, "_neg_out", out_carry, bucket_bits)
+    answers = answers.select(*by, (-F.col(neg)).alias(key), *out_carry, (-F.col("_neg_out")).alias(out_key))
+    return probes.join(answers, by + [key], "left")
 
 
 def min_above(

@@ -10,6 +10,7 @@ import re
 import pytest
 
 from ledgerwatch import session
+from ledgerwatch.functions.sequence import previous_smaller
 from ledgerwatch.operators import duplicates, failures, gaps
 from ledgerwatch.plans import archive, ledger, report
 from ledgerwatch.sources.tables import Tables
@@ -76,3 +77,13 @@ def test_gaps_are_found_with_one_shuffle_of_the_ledger(spark, tiny):
     assert "scan_state" not in _plan(ledger.gap_ranges(spark, tiny))  # only the stored ends of runs are looked up
     plan = _plan(gaps._present_keys(Tables(spark, tiny).scan_state))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
+
+
+def test_a_backward_lookup_joins_rows_by_their_own_key(spark):
+    rows = [("a", 5, "x"), ("a", 5, "y"), ("a", 1, "z"), ("a", None, "z"), (None, 5, "z"), ("b", 1 << 20, "z")]
+    probes = spark.createDataFrame(rows, "g string, k long, v string")
+    targets = spark.createDataFrame([("a", 1, 7), ("a", None, 8), (None, 1, 9), ("b", -3, None)], "g string, k long, c int")
+    found = previous_smaller(probes, targets, ["g"], "k", ["c"])
+    answers = [(1, 7), (1, 7), (None, None), (None, None), (None, None), (-3, None)]
+    assert {(r.g, r.k, r.v, r.prev_k, r.prev_c) for r in found.collect()} == {(*row, *answer) for row, answer in zip(rows, answers)}
+    assert not re.search(r"hashpartitioning\([^)]*_neg_key", _plan(found))  # rows grouped by their key stay where they are
