stream_gap_monitor: look up only the blocks after runs, and find touched chains once

Symptom: for each batch the gap monitor read its window twice, shuffled it together with the stored blocks, and went through the batch's blocks four more times to list its chains.
Evidence: over 7.0 million ledger rows in one batch it read 49.4 million rows and wrote 295 MB of shuffle data, at 865 CPU seconds a GB; every window block was looked up, though its next block is mostly in the window too.
Fix: the window is grouped once, which leaves the absent block after each run; only the folders these few fall in are read, and their rows are not shuffled while the list is small enough to broadcast. The chains of a batch come from its tips, which are kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1296 -> 1447 s, shuffle 3.04 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 8.95 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 6281 -> 5391 s, shuffle 18.69 -> 15.41 GB, spill 7.34 -> 5.01 GB, read 89.53 -> 54.97 GB, longest task 20 -> 32 s, peak JVM execution memory of a task 773 -> 805 MB; with hot keys, at 1 GB of input CPU 1466 -> 1008 s, shuffle 3.03 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 8.95 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -70,6 +70,11 @@ def _present_keys(scan_state: DataFrame) -> DataFrame:
     return keys.agg((F.min("_step") == 0).alias("stored"), (F.max("_step") == 1).alias("follows"))
 
 
+def run_ends(scan_state: DataFrame) -> DataFrame:
+    """The absent block right after each run of consecutive stored blocks.  Output: chain, block_number."""
+    return _present_keys(scan_state).where(F.col("follows") & ~F.col("stored")).select("chain", "block_number")
+
+
 def gap_starts(scan_state: DataFrame, lookback_ms: int | None = LOOKBACK_MS) -> DataFrame:
     """Every absent block ``b + 1`` that directly follows a recent stored block ``b``, per chain.
 

@@ -205,8 +205,8 @@ def start_gap_monitor(
       of one lookback period however long the ledger grows;
     * ``tips``: each chain's highest block.
 
-    A batch then looks up ``b + 1`` of every window block ``b`` in the block ranges those
-    candidates fall in (and no others), and writes the touched chains' status to
+    A batch then takes the block after each run of window blocks, looks these few up in the block
+    ranges they fall in (and no others), and writes the touched chains' status to
     ``output_path/status``.  Work per batch follows the batch and the window, not the history.
     The result after all rows equals the batch gap check over the whole ledger, late and
     repeated rows included.
@@ -217,25 +217,27 @@ def start_gap_monitor(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         keys = _compact_max(spread(_numbered(batch), "chain", "block_number")).persist()
+        tips = keys.groupBy("chain").agg(F.max("block_number").alias("tip")).persist()
+        kept = [keys, tips]
         try:
             spark = batch.sparkSession
             upsert_partitions(keys, blocks_path, f"{staged}/blocks", batch_id, ["chain", "block_range"], _compact_max)
             timed = keys.where(F.col("ts_ms").isNotNull()).select("chain", "block_number", "ts_ms")
             upsert_partitions(timed, window_path, f"{staged}/window", batch_id, ["chain"], lambda rows: _window_rows(rows, lookback_ms))
-            tips = keys.groupBy("chain").agg(F.max("block_number").alias("tip"))
             upsert_partitions(tips, tips_path, f"{staged}/tips", batch_id, ["chain"], _max_tip)
 
-            touched = keys.select("chain").distinct()
+            touched = tips.select("chain")
             window = spark.read.schema("chain string, block_number long, ts_ms long").parquet(window_path)
             window = window.join(touched, "chain", "left_semi")
-            candidates = window.select("chain", (F.col("block_number") + 1).alias("block_number")).withColumn(
-                "block_range", _block_range()
-            )
+            candidates = gaps.run_ends(window).withColumn("block_range", _block_range()).persist()
+            kept.append(candidates)
             stored = spark.read.schema(keys.schema).parquet(blocks_path)
             ranges = candidates.select("chain", "block_range").distinct()
             present = touched_partitions(stored, ranges, ["chain", "block_range"]).select("chain", "block_number")
+            # Blocks older than the window can hide a candidate too.
+            hidden = present.join(candidates, ["chain", "block_number"], "left_semi")
             firsts = (
-                candidates.join(present, ["chain", "block_number"], "left_anti")
+                candidates.join(hidden, ["chain", "block_number"], "left_anti")
                 .groupBy("chain")
                 .agg(F.min("block_number").alias("gap_block"))
             )
@@ -246,7 +248,8 @@ def start_gap_monitor(
             )
             write_batch(status, status_path, batch_id)
         finally:
-            keys.unpersist()
+            for frame in kept:
+                frame.unpersist()
 
     writer = scan_state.select("chain", "block_number", "ts_ms").writeStream.foreachBatch(publish)
     return _start(writer, checkpoint_path, trigger, "gap_monitor")

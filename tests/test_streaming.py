@@ -88,6 +88,24 @@ def test_gap_monitor_matches_batch_check(spark):
     assert len(first) == 3
 
 
+def test_gap_monitor_looks_up_only_the_ends_of_runs(spark, tmp_path, monkeypatch):
+    looked_up = []
+
+    def touched(current, ranges, columns):
+        looked_up.append({tuple(row) for row in ranges.collect()})
+        return sinks.touched_partitions(current, ranges, columns)
+
+    monkeypatch.setattr(monitors, "BLOCK_RANGE", 10)
+    monkeypatch.setattr(monitors, "touched_partitions", touched)
+    # Chain "a" has a run of 40 recent blocks, and an old one right after it; "b" has no time at all.
+    rows = [("a", b, T0 + b) for b in range(40)] + [("a", 40, T0 - 30 * DAY), ("a", 3, T0), ("b", 5, None)]
+    _write_parts(spark, str(tmp_path), "scan_state", rows, 1)
+    _chains(spark, str(tmp_path), ["a", "b"])
+    found = streams.stream_gap_monitor(spark, str(tmp_path), run_path=str(tmp_path / "monitor"))
+    assert {tuple(row) for row in found.collect()} == {("a", None, 40, "INFO"), ("b", None, 5, "INFO")}
+    assert looked_up == [{("a", 4)}]
+
+
 def test_duplicate_detector_counts_every_copy_once(spark):
     rows = _ledger()
     _, _, final = _two_phase(spark, "scan_state", rows, streams.stream_duplicate_detector)
